@@ -1,0 +1,20 @@
+"""Each job with a DuckDB statement in ``plans/sql`` returns the same rows as that statement."""
+
+import os
+
+import pytest
+
+from cinerank.plans import jobs
+from cinerank.plans.sql import reference_sql
+from oracle import assert_same_rows, duckdb_result
+
+STATEMENTS = reference_sql()
+
+
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
+@pytest.mark.parametrize("scale", ["sf0.01"])
+def test_job_matches_reference_sql(spark, data_root, name, scale):
+    tables_dir = os.path.join(data_root, scale)
+    got = getattr(jobs, name)(spark, tables_dir).toPandas()
+    want = duckdb_result(tables_dir, STATEMENTS[name])
+    assert_same_rows(got, want, label=name)
