@@ -10,8 +10,11 @@ keys instead makes noise and train/holdout splits a pure function of ``(tag, a,
 
 from __future__ import annotations
 
+import hashlib
 import math
 
+import numpy as np
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,3 +46,18 @@ def keyed_gauss(a, b, seed: int = 5) -> Column:
 def max_abs_gauss() -> float:
     """Largest possible ``|keyed_gauss|``: the smallest uniform is ``0.5 / 2**32``."""
     return math.sqrt(-2.0 * math.log(0.5 / TWO_32)) * (1.0 + 1e-12)
+
+
+def keyed_uniform_array(tag: str, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``keyed_uniform`` for integer arrays inside a vectorised task (same values as the column)."""
+    prefix = tag.encode() + b":"
+    out = np.fromiter((int.from_bytes(hashlib.md5(prefix + b"%d:%d" % (x, y)).digest()[:4], "big")
+                       for x, y in zip(a.tolist(), b.tolist())), dtype=np.float64, count=len(a))
+    return (out + 0.5) / TWO_32
+
+
+def keyed_gauss_array(a: np.ndarray, b: np.ndarray, seed: int = 5) -> np.ndarray:
+    """``keyed_gauss`` for integer arrays inside a vectorised task."""
+    v1 = keyed_uniform_array(f"n1:{seed}", a, b)
+    v2 = keyed_uniform_array(f"n2:{seed}", a, b)
+    return np.sqrt(-2.0 * np.log(v1)) * np.cos(2.0 * math.pi * v2)

@@ -27,17 +27,18 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinerank.functions.hashing import max_abs_gauss
+from cinerank.functions.hashing import keyed_gauss_array, max_abs_gauss
 from cinerank.functions.vectors import MAX_RATING, dot
 from cinerank.operators.candidates import seen_pairs
 from cinerank.operators.factors import FactorModel
 from cinerank.operators.scoring import DEFAULT_NOISE_SEED, catalog_titles, served_prediction
 from cinerank.operators.stats import DEFAULT_MIN_RATINGS
+from cinerank.session import ship_library
 from cinerank.sources.tables import usable_ratings
 
 DEFAULT_K = 5
-USER_BLOCK = 2048
-ITEM_BLOCK = 2048
+USER_BLOCK = 1024
+ITEM_BLOCK = 1024
 RESULT_COLUMNS = ["user_id", "rank", "movie_id", "title", "prediction", "n_ratings"]
 
 
@@ -91,8 +92,57 @@ def _block_count(n: int, block: int) -> int:
     return max(1, math.ceil(n / block))
 
 
-def _frontier_kernel(k: int, delta: float, max_rating: float):
-    """The per-cell kernel: block scores, masks, and the pairs that may reach the top k."""
+# Pairs within this distance of a block's k-th noisy score are kept for the exact JVM recount.
+TIE_MARGIN = 1e-9
+
+
+def _best_k_rows(r: np.ndarray, c: np.ndarray, p: np.ndarray, k: int) -> np.ndarray:
+    """Mask of the entries ranked within ``k`` per row ``r`` by ``p`` descending, column ascending,
+    widened by ``TIE_MARGIN`` so rounding differences cannot drop a true member."""
+    order = np.lexsort((c, -p, r))
+    rs, ps = r[order], p[order]
+    starts = np.flatnonzero(np.r_[True, rs[1:] != rs[:-1]])
+    sizes = np.diff(np.r_[starts, rs.size])
+    pos = np.arange(rs.size) - np.repeat(starts, sizes)
+    kth = np.where(sizes >= k, ps[np.minimum(starts + k - 1, rs.size - 1)], -np.inf)
+    keep_sorted = ps >= np.repeat(kth, sizes) - TIE_MARGIN
+    keep = np.empty(rs.size, dtype=bool)
+    keep[order] = keep_sorted | (pos < k)
+    return keep
+
+
+def _noisy_best(r, c, s, upper, uid, mid, k, sigma, seed, max_rating):
+    """Each user's best k pairs of the cell under keyed noise, drawing noise for as few pairs as
+    the bound allows: first for the k best raw scores, whose k-th noisy score is a lower bound on
+    the answer's, then only for pairs whose best possible score reaches that bound."""
+    raw = s[r, c]
+    first = _best_k_rows(r, c, raw, k)
+    p = np.full(r.size, np.nan)
+    p[first] = np.minimum(raw[first] + sigma * keyed_gauss_array(uid[r[first]], mid[c[first]], seed), max_rating)
+    rf, pf = r[first], p[first]
+    order = np.lexsort((-pf, rf))
+    rs, ps = rf[order], pf[order]
+    starts = np.flatnonzero(np.r_[True, rs[1:] != rs[:-1]])
+    sizes = np.diff(np.r_[starts, rs.size])
+    bound = np.full(s.shape[0], -np.inf)
+    full = sizes >= k
+    bound[rs[starts[full]]] = ps[starts[full] + k - 1]
+    second = ~first & (upper[r, c] >= bound[r] - TIE_MARGIN)
+    p[second] = np.minimum(raw[second] + sigma * keyed_gauss_array(uid[r[second]], mid[c[second]], seed),
+                           max_rating)
+    drawn = first | second
+    r, c, p = r[drawn], c[drawn], p[drawn]
+    best = _best_k_rows(r, c, p, k)
+    return r[best], c[best]
+
+
+def _frontier_kernel(k: int, delta: float, max_rating: float, sigma: float = 0.0, seed: int = DEFAULT_NOISE_SEED):
+    """The per-cell kernel: block scores, masks, and the pairs that may reach the top k.
+
+    Without noise the bound is exact and the cell returns its top k.  With noise the bound only
+    prunes: the keyed noise of the surviving pairs is drawn here, each user's best k of the cell
+    (and near ties) are returned, and the JVM recomputes their final scores.
+    """
 
     def kernel(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         empty = pd.DataFrame({"user_id": pd.Series([], dtype="int64"),
@@ -139,6 +189,8 @@ def _frontier_kernel(k: int, delta: float, max_rating: float):
         r, c = np.nonzero(keep)
         if r.size == 0:
             return empty
+        if sigma:
+            r, c = _noisy_best(r, c, s, upper, uid, mid, k, sigma, seed, max_rating)
         return pd.DataFrame({"user_id": uid[r], "movie_id": mid[c], "raw": s[r, c]})
 
     return kernel
@@ -165,8 +217,7 @@ def top_k_per_user(model: FactorModel, ratings: DataFrame, movies: DataFrame, us
     # Two small actions size the block grid; the grid then bounds every task's work.
     n_users, n_items = users_f.count(), items_f.count()
     if n_users == 0 or n_items == 0:
-        spark = ratings.sparkSession
-        return spark.createDataFrame([], "user_id bigint, rank int, movie_id bigint, title string, "
+        return ratings.sparkSession.createDataFrame([], "user_id bigint, rank int, movie_id bigint, title string, "
                                          "prediction double, n_ratings bigint")
     nub, nib = _block_count(n_users, user_block), _block_count(n_items, item_block)
 
@@ -189,10 +240,18 @@ def top_k_per_user(model: FactorModel, ratings: DataFrame, movies: DataFrame, us
     item_rows = items_f.select("movie_id", "sole_rater", "features", ib("movie_id").alias("ib"),
                                F.explode(F.sequence(F.lit(0), F.lit(nub - 1))).alias("ub"))
 
+    ship_library(ratings.sparkSession)
     delta = float(sigma) * max_abs_gauss() if sigma else 0.0
+    # The cells are few and their input small, but each is heavy work: fix the partition count
+    # so adaptive execution does not coalesce the cells into a handful of tasks.
+    spark = ratings.sparkSession
+    cap_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    n_parts = min(nub * nib, cap_parts)
+    user_rows = user_rows.repartition(n_parts, "ub", "ib")
+    item_rows = item_rows.repartition(n_parts, "ub", "ib")
     frontier = (user_rows.groupBy("ub", "ib")
                 .cogroup(item_rows.groupBy("ub", "ib"))
-                .applyInPandas(_frontier_kernel(k, delta, max_rating),
+                .applyInPandas(_frontier_kernel(k, delta, max_rating, float(sigma), seed),
                                "user_id bigint, movie_id bigint, raw double"))
     scored = (frontier.join(items.select("movie_id", "title", "n_ratings"), "movie_id")
               .select("user_id", "movie_id", "title", "n_ratings",
