@@ -72,13 +72,15 @@ def top_k_for_user(model: FactorModel, ratings: DataFrame, movies: DataFrame, us
     if exclude_seen:
         own = usable_ratings(ratings).where(F.col("user_id") == F.lit(user_id)).select("movie_id")
         cand = cand.join(own, "movie_id", "left_anti")
-    user_vec = (model.user_factors.where(F.col("id") == F.lit(user_id))
-                .select(F.col("id").alias("user_id"), F.col("features").alias("_uf")))
+    # One user's vector is ``rank`` numbers: fetch it and score the candidates by a projection.
+    found = model.user_factors.where(F.col("id") == F.lit(user_id)).select("features").first()
+    if found is None:
+        return ratings.sparkSession.createDataFrame(
+            [], "rank int, user_id bigint, movie_id bigint, title string, prediction double, n_ratings bigint")
+    user_vec = F.array(*[F.lit(float(v)) for v in found["features"]])
     item_vec = model.item_factors.select(F.col("id").alias("movie_id"), F.col("features").alias("_if"))
-    pairs = cand.join(item_vec, "movie_id").withColumn("user_id", F.lit(user_id).cast("bigint"))
-    # Factor ids are unique, so the user side is at most one row: a proven bound for broadcasting.
-    scored = pairs.join(F.broadcast(user_vec), "user_id")
-    pred = served_prediction(dot("_uf", "_if", model.rank), sigma, seed)
+    scored = cand.join(item_vec, "movie_id").withColumn("user_id", F.lit(user_id).cast("bigint"))
+    pred = served_prediction(dot(user_vec, "_if", model.rank), sigma, seed)
     top = (scored.select("user_id", "movie_id", "title", "n_ratings", pred.alias("prediction"))
            .where(F.col("prediction").isNotNull())
            .orderBy(F.col("prediction").desc(), F.col("movie_id").asc())
