@@ -36,3 +36,13 @@ def integer_field(c: Column) -> Column:
 def number_field(c: Column) -> Column:
     """The field as DOUBLE, or null when it is missing or not a decimal number."""
     return F.when(is_number_text(c), strip_blanks(c).try_cast("double"))
+
+
+def integer_text(t: Column) -> Column:
+    """An already trimmed field as BIGINT, or null when it is missing or not an integer."""
+    return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint"))
+
+
+def number_text(t: Column) -> Column:
+    """An already trimmed field as DOUBLE, or null when it is missing or not a decimal number."""
+    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))

@@ -31,13 +31,11 @@ def _body_fields(body: Column) -> Column:
     return F.from_json(body, _BODY_SCHEMA, _BODY_OPTIONS)
 
 
-def _integral(text: Column) -> Column:
-    t = strip_blanks(text)
+def _integral(t: Column) -> Column:
     return F.when(t.rlike(JSON_INTEGRAL_PATTERN), F.regexp_replace(t, r"\.0*$", "").try_cast("bigint"))
 
 
-def _finite(text: Column) -> Column:
-    t = strip_blanks(text)
+def _finite(t: Column) -> Column:
     value = F.when(t.rlike(JSON_NUMBER_PATTERN), t.try_cast("double"))
     return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
 
@@ -46,23 +44,30 @@ def parse_post_bodies(posts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     """Every post with ``movie_id``, ``rating``, ``accepted`` and a ``reason`` for rejects.
 
     Repeated rows stay; see :func:`accepted_posts` for one row per message.  Columns named in
-    ``keep`` (such as ``body``) are carried along.
+    ``keep`` (such as ``body``) are carried along.  The body is parsed once per row in its own
+    projection, and each field is trimmed once, before the verdict reads them.
     """
-    j = _body_fields(F.col("body"))
-    is_object = j.isNotNull() & j["_malformed"].isNull()
-    movie_text, rating_text = j["movieId"], j["rating"]
-    movie_id = F.when(is_object, _integral(movie_text))
-    rating = F.when(is_object, _finite(rating_text))
-    reason = (F.when(F.col("body").isNull() | (strip_blanks(F.col("body")) == ""), F.lit("empty body"))
-              .when(~is_object, F.lit("body is not a JSON object"))
-              .when(movie_text.isNull(), F.lit("movieId missing or null"))
-              .when(rating_text.isNull(), F.lit("rating missing or null"))
-              .when(movie_id.isNull(), F.lit("movieId is not an integer"))
-              .when(rating.isNull(), F.lit("rating is not a finite number")))
-    return posts.select("post_id", "user_id",
-                        movie_id.alias("movie_id"), rating.alias("rating"),
-                        reason.isNull().alias("accepted"), reason.alias("reason"),
-                        "received_at", *keep)
+    carried = ["post_id", "user_id", "received_at", *keep]
+    parsed = posts.select(*carried, F.col("body").alias("_body"), _body_fields(F.col("body")).alias("_j"))
+    fields = parsed.select(
+        *carried,
+        (F.col("_body").isNull() | (strip_blanks(F.col("_body")) == "")).alias("_empty"),
+        (F.col("_j").isNotNull() & F.col("_j._malformed").isNull()).alias("_object"),
+        strip_blanks(F.col("_j.movieId")).alias("_m"),
+        strip_blanks(F.col("_j.rating")).alias("_r"))
+    values = fields.select(
+        *carried, "_empty", "_object", "_m", "_r",
+        F.when(F.col("_object"), _integral(F.col("_m"))).alias("movie_id"),
+        F.when(F.col("_object"), _finite(F.col("_r"))).alias("rating"))
+    reason = (F.when(F.col("_empty"), F.lit("empty body"))
+              .when(~F.col("_object"), F.lit("body is not a JSON object"))
+              .when(F.col("_m").isNull(), F.lit("movieId missing or null"))
+              .when(F.col("_r").isNull(), F.lit("rating missing or null"))
+              .when(F.col("movie_id").isNull(), F.lit("movieId is not an integer"))
+              .when(F.col("rating").isNull(), F.lit("rating is not a finite number")))
+    return values.select("post_id", "user_id", "movie_id", "rating",
+                         reason.isNull().alias("accepted"), reason.alias("reason"),
+                         "received_at", *keep)
 
 
 def parse_rating_events(posts: DataFrame) -> DataFrame:

@@ -31,6 +31,9 @@ def _normalise(df: pd.DataFrame, columns: list[str]) -> pd.DataFrame:
             s = s.astype(object)
         elif pd.api.types.is_numeric_dtype(s):
             s = s.astype("float64") + 0.0  # folds -0.0 into 0.0
+        if s.dtype == object:
+            s = s.map(lambda v: tuple(v.tolist() if isinstance(v, np.ndarray) else v)
+                      if isinstance(v, (list, tuple, np.ndarray)) else v)
         out[c] = s
     return out
 
