@@ -28,13 +28,18 @@ INT_MAX = 2147483647
 
 @dataclass(frozen=True)
 class AlsParams:
-    """Hyperparameters of one fit.  Start-up uses these defaults; reload defaults to 15 / 0.1."""
+    """Hyperparameters of one fit.  Start-up uses these defaults; reload defaults to 15 / 0.1.
+
+    ``num_blocks`` sets ALS's user and item block counts.  Left unset it follows the number of
+    input partitions (at least 10), so the work per task stays bounded as the ratings grow; pin it
+    to get identical factors for a seed on differently sized clusters.
+    """
 
     rank: int = 8
     seed: int = 5
     num_iterations: int = 10
     reg: float = 0.16
-    num_blocks: int = 10
+    num_blocks: int | None = None
     checkpoint_interval: int = 5
 
 
@@ -70,9 +75,10 @@ def als_fit(ratings: DataFrame, params: AlsParams = AlsParams(), check_ids: bool
     rows = usable_ratings(ratings).select("user_id", "movie_id", "rating")
     if check_ids:
         check_id_range(rows)
+    blocks = params.num_blocks or max(10, rows.rdd.getNumPartitions())
     als = ALS(rank=params.rank, maxIter=params.num_iterations, regParam=params.reg, seed=params.seed,
               implicitPrefs=False, nonnegative=False,
-              numUserBlocks=params.num_blocks, numItemBlocks=params.num_blocks,
+              numUserBlocks=blocks, numItemBlocks=blocks,
               checkpointInterval=params.checkpoint_interval,
               userCol="user_id", itemCol="movie_id", ratingCol="rating", coldStartStrategy="drop")
     typed = rows.select(F.col("user_id").cast("int").alias("user_id"),

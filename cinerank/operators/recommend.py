@@ -37,8 +37,9 @@ from cinerank.session import ship_library
 from cinerank.sources.tables import usable_ratings
 
 DEFAULT_K = 5
-USER_BLOCK = 1024
-ITEM_BLOCK = 1024
+MAX_USER_BLOCK = 4096
+MIN_USER_BLOCK = 256
+ITEM_BLOCK = 2048
 RESULT_COLUMNS = ["user_id", "rank", "movie_id", "title", "prediction", "n_ratings"]
 
 
@@ -201,7 +202,7 @@ def _frontier_kernel(k: int, delta: float, max_rating: float, sigma: float = 0.0
 def top_k_per_user(model: FactorModel, ratings: DataFrame, movies: DataFrame, users: DataFrame | None = None,
                    k: int = DEFAULT_K, min_ratings: int = DEFAULT_MIN_RATINGS, exclude_seen: bool = False,
                    sigma: float = 0.0, seed: int = DEFAULT_NOISE_SEED,
-                   user_block: int = USER_BLOCK, item_block: int = ITEM_BLOCK,
+                   user_block: int | None = None, item_block: int = ITEM_BLOCK,
                    max_rating: float = MAX_RATING) -> DataFrame:
     """Top ``k`` per user in one job: ``user_id, rank, movie_id, title, prediction, n_ratings``.
 
@@ -221,6 +222,11 @@ def top_k_per_user(model: FactorModel, ratings: DataFrame, movies: DataFrame, us
     if n_users == 0 or n_items == 0:
         return ratings.sparkSession.createDataFrame([], "user_id bigint, rank int, movie_id bigint, title string, "
                                          "prediction double, n_ratings bigint")
+    if user_block is None:
+        # Enough cells to keep every core busy on small inputs, at most 4096 users per block on
+        # large ones (the user side is copied once per movie block, the movies once per user block).
+        cores = ratings.sparkSession.sparkContext.defaultParallelism
+        user_block = min(MAX_USER_BLOCK, max(MIN_USER_BLOCK, math.ceil(n_users / (2 * cores))))
     nub, nib = _block_count(n_users, user_block), _block_count(n_items, item_block)
 
     def ub(c):
