@@ -83,7 +83,6 @@ def top_k_for_user(model: FactorModel, ratings: DataFrame, movies: DataFrame, us
     scored = cand.join(item_vec, "movie_id").withColumn("user_id", F.lit(user_id).cast("bigint"))
     pred = served_prediction(dot(user_vec, "_if", model.rank), sigma, seed)
     top = (scored.select("user_id", "movie_id", "title", "n_ratings", pred.alias("prediction"))
-           .where(F.col("prediction").isNotNull())
            .orderBy(F.col("prediction").desc(), F.col("movie_id").asc())
            .limit(k))
     w = Window.orderBy(F.col("prediction").desc(), F.col("movie_id").asc())  # k rows only
