@@ -138,7 +138,7 @@ def ingest_retrain_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def retrain_on_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refit once per valid request, in request time order, on freshly read ratings.
 
-    The request table is a short control table; its parameter rows are brought to the driver to
+    The request table is a short control table; its parameter rows are brought to the Spark driver to
     launch one distributed fit each.  Output: one row per valid request with its parameters, the
     training size, the training RMSE and the elapsed seconds.
     """

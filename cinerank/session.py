@@ -110,10 +110,11 @@ def ship_library(spark: SparkSession) -> None:
     """Make this package importable by the Python workers of the session, once per application.
 
     Jobs that run Python code on executors (the vectorised scoring kernel) need the package
-    there.  When it is not installed on the cluster, a zip of it is written below the checkpoint
-    root and added with ``addPyFile``.
+    there.  A zip of it is built in memory, written below the checkpoint root (a shared folder on
+    a cluster) and added with ``addPyFile``; where the package is installed on the workers this
+    is redundant but harmless.
     """
-    import importlib.util
+    import io
     import os
     import zipfile
 
@@ -122,14 +123,17 @@ def ship_library(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    local = tempfile.mkdtemp(prefix="cinerank-lib-")
-    archive = os.path.join(local, "cinerank.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    sc.addPyFile(archive)
+    target = work_dir(spark, "lib") + "/cinerank.zip"
+    path, fs = _fs_path(spark, target)
+    out = fs.create(path, True)
+    out.write(bytearray(buffer.getvalue()))
+    out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(app)
-    assert importlib.util.find_spec("cinerank") is not None

@@ -67,7 +67,7 @@ def test_candidates_keep_seen_items_unless_sole_rater(world):
 
 
 def _brute_force(users, items, ratings, k, min_ratings, sigma, exclude_seen, titles):
-    """All pairs in pandas: the reference answer for small random inputs."""
+    """All pairs in pandas: the expected answer for small random inputs."""
     counts = ratings.groupby("movie_id").size()
     raters = ratings.groupby("movie_id").user_id.agg(lambda s: set(s))
     rows = []

@@ -5,15 +5,15 @@ import os
 import pytest
 
 from cinerank.plans import jobs
-from cinerank.plans.sql import reference_sql
+from cinerank.plans.sql import duckdb_statements
 from oracle import assert_same_rows, duckdb_result
 
-STATEMENTS = reference_sql()
+STATEMENTS = duckdb_statements()
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
 @pytest.mark.parametrize("scale", ["sf0.01"])
-def test_job_matches_reference_sql(spark, data_root, name, scale):
+def test_job_matches_its_sql_statement(spark, data_root, name, scale):
     tables_dir = os.path.join(data_root, scale)
     got = getattr(jobs, name)(spark, tables_dir).toPandas()
     want = duckdb_result(tables_dir, STATEMENTS[name])
