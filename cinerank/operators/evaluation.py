@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from cinerank.functions.vectors import MAX_RATING, cap
 from cinerank.operators.factors import FactorModel
 from cinerank.operators.scoring import DEFAULT_NOISE_SEED, noise, score_pairs
+from cinerank.session import ensure_checkpoint_dir
 
 ID_COLUMNS = ("user_id", "movie_id", "rating")
 METRIC_COLUMNS = ["n", "correlation", "rmse", "mae", "auc"]
@@ -80,10 +81,44 @@ def metric_correlation(long: DataFrame, keys: Sequence[str] = ("model",)) -> Dat
     return _accuracy(_used(long), keys).select(*keys, "correlation")
 
 
-def _pairwise_auc(used: DataFrame, keys: Sequence[str]) -> DataFrame:
+def level_counts(long: DataFrame, keys: Sequence[str] = ("model",)) -> DataFrame:
+    """Rows with a prediction counted per ``(key, rating, prediction)``.
+
+    Every metric of :func:`compare_models` is a function of this table, so the long form (and
+    whatever scored it) is read once.  It has at most one row per distinct prediction of a rating
+    level, so it is no larger than the long form and usually far smaller.
+    """
+    return _used(long).groupBy(*keys, "rating", "prediction").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _accuracy_from_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``n, correlation, rmse, mae`` per key from weighted moments of the count table.
+
+    The correlation is null for fewer than two rows or a constant side, detected exactly from the
+    side's minimum and maximum rather than from a rounded variance.
+    """
+    w = F.col("n").cast("double")
+    r, p = F.col("rating").cast("double"), F.col("prediction")
+    e = r - p
+    moments = counts.groupBy(*keys).agg(
+        F.sum("n").alias("n"), F.sum(w * r).alias("sr"), F.sum(w * p).alias("sp"),
+        F.sum(w * r * r).alias("srr"), F.sum(w * p * p).alias("spp"), F.sum(w * r * p).alias("srp"),
+        F.sum(w * e * e).alias("see"), F.sum(w * F.abs(e)).alias("sae"),
+        (F.min("rating") < F.max("rating")).alias("r_varies"),
+        (F.min("prediction") < F.max("prediction")).alias("p_varies"))
+    n = F.col("n").cast("double")
+    cov = F.col("srp") - F.col("sr") * F.col("sp") / n
+    var_r = F.col("srr") - F.col("sr") * F.col("sr") / n
+    var_p = F.col("spp") - F.col("sp") * F.col("sp") / n
+    corr = F.when((F.col("n") >= 2) & F.col("r_varies") & F.col("p_varies"),
+                  F.least(F.greatest(cov / F.sqrt(var_r * var_p), F.lit(-1.0)), F.lit(1.0)))
+    return moments.select(*keys, "n", corr.alias("correlation"),
+                          F.sqrt(F.col("see") / n).alias("rmse"), (F.col("sae") / n).alias("mae"))
+
+
+def _pairwise_auc(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key and level pair ``lo < hi``: ``a_inc = P(p_hi > p_lo) + tie / 2`` and both medians."""
     keys = list(keys)
-    counts = used.groupBy(*keys, "rating", "prediction").agg(F.count(F.lit(1)).alias("n"))
     levels = counts.groupBy(*keys, "rating").agg(
         F.sum("n").alias("total"),
         F.percentile(F.col("prediction"), F.lit(0.5), F.col("n")).alias("median"))
@@ -110,24 +145,39 @@ def _pairwise_auc(used: DataFrame, keys: Sequence[str]) -> DataFrame:
                     (F.col("wins") / (F.col("n_lo_total").cast("double") * F.col("n_hi_total"))).alias("a_inc")))
 
 
-def multiclass_auc(long: DataFrame, keys: Sequence[str] = ("model",)) -> DataFrame:
-    """``auc_auto`` and ``auc_increasing`` per key; null when fewer than two rating levels."""
-    pairwise = _pairwise_auc(_used(long), keys)
+def _auc_from_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    pairwise = _pairwise_auc(counts, keys)
     auto = F.when(F.col("med_lo") > F.col("med_hi"), F.lit(1.0) - F.col("a_inc")).otherwise(F.col("a_inc"))
     per_key = pairwise.groupBy(*keys).agg(F.avg(auto).alias("auc_auto"), F.avg("a_inc").alias("auc_increasing"))
-    present = _used(long).select(*keys).distinct()
+    present = counts.select(*keys).distinct()
     return present.join(per_key, list(keys), "left")
 
 
+def multiclass_auc(long: DataFrame, keys: Sequence[str] = ("model",)) -> DataFrame:
+    """``auc_auto`` and ``auc_increasing`` per key; null when fewer than two rating levels."""
+    return _auc_from_counts(_materialised(level_counts(long, keys)), keys)
+
+
 def metric_multiclass_auc(long: DataFrame, keys: Sequence[str] = ("model",)) -> DataFrame:
     return multiclass_auc(long, keys).select(*keys, "auc_auto", "auc_increasing")
 
 
+def _materialised(counts: DataFrame) -> DataFrame:
+    """The count table written once below the session's checkpoint folder.
+
+    Several branches (moments, level medians, both sides of every level pair) read it; without a
+    cut each branch would re-plan and re-run the scan and scoring underneath, since the optimizer
+    infers different filters per branch and cannot reuse one exchange for all of them.
+    """
+    ensure_checkpoint_dir(counts.sparkSession)
+    return counts.checkpoint(eager=True)
+
+
 def compare_models(long: DataFrame, keys: Sequence[str] = ("model",), digits: int | None = 3) -> DataFrame:
     """One row per key: ``n, correlation, rmse, mae, auc`` (direction ``'auto'``), rounded."""
-    used = _used(long)
-    acc = _accuracy(used, keys)
-    auc = multiclass_auc(long, keys).select(*keys, F.col("auc_auto").alias("auc"))
+    counts = _materialised(level_counts(long, keys))
+    acc = _accuracy_from_counts(counts, keys)
+    auc = _auc_from_counts(counts, keys).select(*keys, F.col("auc_auto").alias("auc"))
     table = acc.join(auc, list(keys), "left")
 
     def r(c):
