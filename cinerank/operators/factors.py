@@ -75,7 +75,12 @@ def als_fit(ratings: DataFrame, params: AlsParams = AlsParams(), check_ids: bool
     rows = usable_ratings(ratings).select("user_id", "movie_id", "rating")
     if check_ids:
         check_id_range(rows)
-    blocks = params.num_blocks or max(10, rows.rdd.getNumPartitions())
+    parts = rows.rdd.getNumPartitions()
+    blocks = params.num_blocks or max(10, parts)
+    if parts < blocks:
+        # ALS groups its rating blocks into as many tasks as the input has partitions; a small or
+        # single-file input would build every block in one task.
+        rows = rows.repartition(blocks)
     als = ALS(rank=params.rank, maxIter=params.num_iterations, regParam=params.reg, seed=params.seed,
               implicitPrefs=False, nonnegative=False,
               numUserBlocks=blocks, numItemBlocks=blocks,
