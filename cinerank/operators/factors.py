@@ -58,12 +58,19 @@ class FactorModel:
                 .unionByName(self.item_factors.select(F.lit("item").alias("side"), "id", "features")))
 
 
-def check_id_range(ratings: DataFrame) -> None:
-    """ALS indexes users and movies by 32-bit integers; fail clearly instead of overflowing."""
-    bounds = ratings.agg(F.min("user_id"), F.max("user_id"), F.min("movie_id"), F.max("movie_id")).first()
-    for value in bounds:
+def check_id_range(ratings: DataFrame) -> int:
+    """ALS indexes users and movies by 32-bit integers; fail clearly instead of overflowing.
+
+    Returns the number of input partitions that hold rows, found in the same pass, so sizing the
+    fit does not run the input's plan again.
+    """
+    bounds = (ratings.select("user_id", "movie_id", F.spark_partition_id().alias("part"))
+              .agg(F.min("user_id"), F.max("user_id"), F.min("movie_id"), F.max("movie_id"), F.max("part"))
+              .first())
+    for value in bounds[:4]:
         if value is not None and not (0 <= value <= INT_MAX):
             raise ValueError(f"id {value} is outside the 32-bit range ALS can index")
+    return (bounds[4] + 1) if bounds[4] is not None else 0
 
 
 def als_fit(ratings: DataFrame, params: AlsParams = AlsParams(), check_ids: bool = True):
@@ -73,9 +80,7 @@ def als_fit(ratings: DataFrame, params: AlsParams = AlsParams(), check_ids: bool
     """
     ensure_checkpoint_dir(ratings.sparkSession)
     rows = usable_ratings(ratings).select("user_id", "movie_id", "rating")
-    if check_ids:
-        check_id_range(rows)
-    parts = rows.rdd.getNumPartitions()
+    parts = check_id_range(rows) if check_ids else rows.rdd.getNumPartitions()
     blocks = params.num_blocks or max(10, parts)
     if parts < blocks:
         # ALS groups its rating blocks into as many tasks as the input has partitions; a small or
