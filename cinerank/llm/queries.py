@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.llm import byte_bpe, line_spread, simhash, token_counts, token_files, url_rules
+from cinerank.llm import (byte_bpe, decontaminate, exact_dedup, line_spread, passages, simhash, token_counts, token_files,
+                          toxicity, url_rules)
+from cinerank.llm.common import stored
 from cinerank.sources.tables import read_table
 
 
@@ -74,3 +76,38 @@ def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataF
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
     cleaned = line_spread.cut_lines(docs, line_spread.boilerplate_lines(docs, min_sites=10))
     return cleaned.select("doc_id", F.size(F.split("text", "\n")).cast("long").alias("n_lines"), "text")
+
+
+def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents stay when equal texts are removed: the later half of the ids as a new batch on the earlier half.
+
+    Columns: doc_id, keep_id (the document that stays), group_size, kept, text_sha256.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    digests = stored(exact_dedup.text_digests(docs), "digests")
+    middle = digests.agg(((F.min("doc_id") + F.max("doc_id")) / 2).cast("long")).first()[0]
+    loaded = F.coalesce(F.col("doc_id") <= F.lit(middle), F.lit(False))
+    known = digests.where(loaded)
+    return exact_dedup.deduplicate(exact_dedup.Snapshot(known), known, digests.where(~loaded), docs)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages that stand in an earlier document, or earlier in the same one, with the documents they repeat."""
+    return passages.repeated_passages(read_table(spark, tables_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document by a lexicon learned from labels, a third of the ids held out.
+
+    Columns: doc_id, held_out, score (0 to 1), predicted (1 from a score of 0.7 on).
+    """
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    lexicon = toxicity.learn_lexicon(docs, labels.where(~held_out))
+    return toxicity.score_documents(docs, lexicon).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places in documents that hold a benchmark item, whole or slightly changed."""
+    return decontaminate.find_items(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
