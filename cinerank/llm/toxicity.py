@@ -2,14 +2,15 @@
 
 Texts are folded first: look-alike letters of other alphabets, accents, and digits or signs that stand for letters become
 plain letters.  An Aho-Corasick automaton then finds all lexicon entries, which are words or starts of words, in one
-pass.  A hit inside an exception phrase does not count.  The summed weight is lowered by what clean text of the same
-length collects, and a logistic curve turns it into a score.
+pass.  A hit inside an exception phrase does not count.  The summed weight is divided by the length of the text, and a
+logistic curve turns its logarithm into a score.
 
 The lexicon, its exceptions and the curve are learned from labelled documents.
 """
 
 from __future__ import annotations
 
+import math
 import unicodedata
 from collections import Counter
 from collections.abc import Iterator
@@ -18,7 +19,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.llm.common import id_and_text, per_worker, ready, stored
@@ -30,6 +31,7 @@ LOOKALIKES = {"а": "a", "в": "b", "с": "c", "ԁ": "d", "е": "e", "ё": "e",
 # Digits and signs used in place of letters; i, l and 1 become one letter because 1 stands for both.
 STAND_INS = {"0": "o", "1": "i", "l": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s"}
 LEAST_START, LONGEST_START = 4, 8
+SPARE_LENGTH = 200  # characters added to every length, so that one weak hit doesn't condemn a short text
 
 
 @cache
@@ -55,7 +57,6 @@ class Lexicon:
 
     weights: dict[str, float]
     exceptions: list[str] = field(default_factory=list)
-    clean_rate: float = 0.0  # weight that a character of clean text collects
     slope: float = 1.0
     offset: float = 0.0
 
@@ -88,10 +89,10 @@ def hits(folded: str, automaton) -> list[tuple[int, float]]:
     return [(start, weight) for start, _, weight in found]
 
 
-def evidence(text: str, lexicon: Lexicon, automaton) -> float:
-    """Weight of the hits beyond what clean text of this length collects."""
+def evidence(text: str, automaton) -> float:
+    """Logarithm of the hits' weight per thousand characters; 0 without hits."""
     folded = fold(text)
-    return sum(w for _, w in hits(folded, automaton)) - lexicon.clean_rate * len(folded)
+    return math.log1p(1000 * sum(w for _, w in hits(folded, automaton)) / (len(folded) + SPARE_LENGTH))
 
 
 def _starts_of_words(text: str) -> set[str]:
@@ -145,48 +146,56 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(weights[0]), float(weights[1])
 
 
-def learn_lexicon(docs: DataFrame, labels: DataFrame, most_docs: int = 20_000, least_docs: int = 6,
+def _surprise(toxic: Column, clean: Column, n_toxic: int, n_clean: int) -> Column:
+    """Log-likelihood ratio of a term's split over the labels against the split of all documents."""
+    def part(seen: Column, share: float) -> Column:
+        return F.when(seen > 0, 2 * seen * F.log(seen / ((toxic + clean) * share))).otherwise(0.0)
+
+    return part(toxic, n_toxic / (n_toxic + n_clean)) + part(clean, n_clean / (n_toxic + n_clean))
+
+
+def learn_lexicon(docs: DataFrame, labels: DataFrame, most_docs: int = 20_000, least_surprise: float = 30.0,
                   most_entries: int = 5_000) -> Lexicon:
     """Learn from ``labels`` (``doc_id, toxic``) and the texts of ``docs``.
 
     At most ``most_docs`` labelled documents are used, picked by a hash of their id; equal texts count once.  An entry is a
-    word, or the start of words, that at least ``least_docs`` toxic documents hold and hardly any clean one; of the
-    ``most_entries`` best supported ones those that continue another entry are left out.  A phrase around an entry that is
-    mostly found in clean documents becomes an exception.  Without labels of both kinds the lexicon is empty and scores
-    are the share of toxic labels, or 0.
+    word, or the start of words, that is clearly more frequent in toxic documents than in clean ones: by three times at
+    least, and too often for chance (a log-likelihood ratio of ``least_surprise``).  Entries are taken in the order of that
+    ratio, and one that starts another, or goes on from it, is left out.  A phrase around an entry that is less frequent in
+    toxic documents than in clean ones becomes an exception.  Without labels of both kinds the lexicon is empty and
+    scores are the share of toxic labels, or 0.
     """
     ready(docs.sparkSession)
     marked = labels.where("toxic is not null and doc_id is not null").select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"))
     picked = marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_docs)
-    sample = stored(id_and_text(docs).join(picked, "doc_id").dropDuplicates(["text"]).select("text", "toxic"), "labelled")
-    share = sample.agg(F.count("*").alias("n"), F.coalesce(F.avg("toxic"), F.lit(0.0)).alias("p")).first()
-    if share.p in (0.0, 1.0):
-        return Lexicon({}, slope=0.0, offset=30.0 if share.p else -30.0)
-
-    sure = F.col("toxic") / (F.col("toxic") + F.col("clean")) >= 0.9
-    terms = (_votes(sample, _starts_of_words).where(sure & (F.col("toxic") >= least_docs))
-             .orderBy(F.desc("toxic"), F.length("term"), "term").limit(most_entries).collect())
+    sample = stored(id_and_text(docs).join(picked, "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic")), "labelled")
+    count = sample.agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") != 1).alias("clean")).first()
+    if not count.toxic or not count.clean:
+        return Lexicon({}, slope=0.0, offset=30.0 if count.toxic else -30.0)
+
+    odds, toxic, clean = count.toxic / count.clean, F.col("toxic"), F.col("clean")
+    surprise = _surprise(toxic, clean, count.toxic, count.clean)
+    terms = (_votes(sample, _starts_of_words).where((toxic >= 3 * odds * clean) & (surprise >= least_surprise))
+             .orderBy(surprise.desc(), F.length("term"), "term").limit(most_entries).collect())
     weights: dict[str, float] = {}
-    odds = share.p / (1 - share.p)
-    for row in sorted(terms, key=lambda r: (len(r.term), r.term)):
-        if not any(row.term[:n] in weights for n in range(LEAST_START + 1, len(row.term))):
-            weights[row.term] = float(np.log((row.toxic + 0.5) / (row.clean + 0.5) / odds))
+    known: set[str] = set()  # the entries and all that they start with
+    for row in terms:
+        if row.term not in known and not any(row.term[:n] in weights for n in range(2, len(row.term))):
+            weights[row.term] = math.log((row.toxic + 0.5) / (row.clean + 0.5) / odds)
+            known.update(row.term[:n] for n in range(2, len(row.term) + 1))
     lexicon = Lexicon(weights)
     around = _votes(sample, lambda t: _phrases_around_hits(t, per_worker("lexicon", tuple(weights), lexicon.automaton)))
-    lexicon.exceptions = [r.term for r in around.where("clean >= 3 and clean > 2 * toxic")
+    lexicon.exceptions = [r.term for r in around.where((clean >= 5) & (toxic < odds * clean))
                           .orderBy(F.desc("clean"), "term").limit(most_entries).collect()]
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = lexicon.automaton()
         for batch in batches:
-            texts = [t.as_py() for t in batch.column("text")]
-            yield pa.record_batch([pa.array([evidence(t, lexicon, automaton) for t in texts], pa.float64()),
-                                   pa.array([len(t) + 2 for t in texts], pa.int64()), batch.column("toxic")], names=["weight", "size", "toxic"])
-
-    rows = sample.mapInArrow(weigh, "weight double, size long, toxic int").toPandas()
-    clean = rows[rows.toxic == 0]
-    lexicon.clean_rate = float(clean.weight.sum() / clean["size"].sum())
-    lexicon.slope, lexicon.offset = _logistic((rows.weight - lexicon.clean_rate * rows["size"]).to_numpy(), rows.toxic.to_numpy())
+            found = [evidence(t.as_py(), automaton) for t in batch.column("text")]
+            yield pa.record_batch([pa.array(found, pa.float64()), batch.column("toxic")], names=["found", "toxic"])
+
+    rows = sample.mapInArrow(weigh, "found double, toxic int").toPandas()
+    lexicon.slope, lexicon.offset = _logistic(rows.found.to_numpy(), rows.toxic.to_numpy())
     return lexicon
 
 
@@ -197,7 +206,7 @@ def score_documents(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = lexicon.automaton()
         for batch in batches:
-            found = np.array([evidence(t.as_py(), lexicon, automaton) for t in batch.column("text")], np.float64)
+            found = np.array([evidence(t.as_py(), automaton) for t in batch.column("text")], np.float64)
             scores = 1 / (1 + np.exp(-np.clip(lexicon.slope * found + lexicon.offset, -30, 30)))
             yield pa.record_batch([batch.column("doc_id"), pa.array(scores)], names=["doc_id", "score"])
 
