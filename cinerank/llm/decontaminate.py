@@ -85,10 +85,10 @@ class ItemIndex:
             place = place + ((word * self.factors[step]) >> 61 & 1)
         return keys
 
-    def candidates(self, words: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Starts of windows in ``words`` and their items that agree in at least one walk."""
+    def candidates(self, words: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Two rows: starts of windows in ``words``, and their items, that agree in at least one walk."""
         if len(words) < SEED_WORDS or not len(self.seeds):
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+            return np.zeros((2, 0), np.int64)
         runs = self._runs(words)
         at = np.flatnonzero(runs)
         low, high = (np.searchsorted(self.seeds, runs[at], side) for side in ("left", "right"))
