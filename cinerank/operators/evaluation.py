@@ -186,6 +186,17 @@ def compare_models(long: DataFrame, keys: Sequence[str] = ("model",), digits: in
     return table.select(*keys, "n", r("correlation"), r("rmse"), r("mae"), r("auc"))
 
 
+def coverage(long: DataFrame, keys: Sequence[str] = ("model",)) -> DataFrame:
+    """Share of rows that each model can score, beside its accuracy on them.
+
+    ``n_rows, n_scored, coverage, correlation, rmse, mae, auc`` per key, unrounded.  A model that scores no row
+    stays, with null metrics.
+    """
+    seen = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"), F.count("prediction").alias("n_scored"))
+    return (seen.withColumn("coverage", F.col("n_scored") / F.col("n_rows"))
+            .join(compare_models(long, keys, digits=None).drop("n"), list(keys), "left"))
+
+
 def residual_histogram(long: DataFrame, width: float = 0.25, keys: Sequence[str] = ("model",)) -> DataFrame:
     """Residual counts per bin of ``width`` centred on multiples of ``width``, closed on the right."""
     k = F.ceil(F.col("residual") / F.lit(width) - F.lit(0.5))

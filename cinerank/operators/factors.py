@@ -6,8 +6,8 @@ not a fitted estimator, so a trained model and any other factor source are used
 
 Training is Spark ML's explicit-feedback ALS (alternating least squares with weighted-lambda
 regularisation): it minimises ``sum (r - x_u.y_m)^2 + reg * (sum n_u |x_u|^2 + sum n_m |y_m|^2)``
-with no bias terms and no centring.  The block counts are pinned so a fit is repeatable for a seed,
-and ALS checkpoints its factor RDDs to the session's checkpoint folder, so a lost executor
+with no bias terms and no centring.  The block counts follow from the data alone, so a fit is repeatable for
+a seed however the input is partitioned, and ALS checkpoints its factor RDDs to the session's checkpoint folder, so a lost executor
 recomputes from the last checkpoint rather than from the first iteration.
 """
 
@@ -24,15 +24,16 @@ from cinerank.session import ensure_checkpoint_dir, work_dir
 from cinerank.sources.tables import usable_ratings
 
 INT_MAX = 2147483647
+RATINGS_PER_BLOCK = 1_000_000
 
 
 @dataclass(frozen=True)
 class AlsParams:
     """Hyperparameters of one fit.  Start-up uses these defaults; reload defaults to 15 / 0.1.
 
-    ``num_blocks`` sets ALS's user and item block counts.  Left unset it follows the number of
-    input partitions (at least 10), so the work per task stays bounded as the ratings grow; pin it
-    to get identical factors for a seed on differently sized clusters.
+    ``num_blocks`` sets ALS's user and item block counts.  Left unset there is a block per
+    ``RATINGS_PER_BLOCK`` ratings (at least 10), so the work per task stays bounded as the ratings grow
+    and the same ratings give the same factors for a seed on any cluster.
     """
 
     rank: int = 8
@@ -61,31 +62,27 @@ class FactorModel:
 def check_id_range(ratings: DataFrame) -> int:
     """ALS indexes users and movies by 32-bit integers; fail clearly instead of overflowing.
 
-    Returns the number of input partitions that hold rows, found in the same pass, so sizing the
-    fit does not run the input's plan again.
+    Returns the number of rows, found in the same pass, which sizes the fit.
     """
-    bounds = (ratings.select("user_id", "movie_id", F.spark_partition_id().alias("part"))
-              .agg(F.min("user_id"), F.max("user_id"), F.min("movie_id"), F.max("movie_id"), F.max("part"))
-              .first())
+    bounds = ratings.agg(F.min("user_id"), F.max("user_id"), F.min("movie_id"), F.max("movie_id"), F.count("*")).first()
     for value in bounds[:4]:
         if value is not None and not (0 <= value <= INT_MAX):
             raise ValueError(f"id {value} is outside the 32-bit range ALS can index")
-    return (bounds[4] + 1) if bounds[4] is not None else 0
+    return bounds[4]
 
 
-def als_fit(ratings: DataFrame, params: AlsParams = AlsParams(), check_ids: bool = True):
+def als_fit(ratings: DataFrame, params: AlsParams = AlsParams()):
     """Fit ALS on rows with a rating (every row is one observation, repeats included).
 
     Returns the fitted Spark ``ALSModel``.
     """
     ensure_checkpoint_dir(ratings.sparkSession)
     rows = usable_ratings(ratings).select("user_id", "movie_id", "rating")
-    parts = check_id_range(rows) if check_ids else rows.rdd.getNumPartitions()
-    blocks = params.num_blocks or max(10, parts)
-    if parts < blocks:
-        # ALS groups its rating blocks into as many tasks as the input has partitions; a small or
-        # single-file input would build every block in one task.
-        rows = rows.repartition(blocks)
+    n_rows = check_id_range(rows)
+    blocks = params.num_blocks or max(10, -(-n_rows // RATINGS_PER_BLOCK))
+    # ALS groups its rating blocks into as many tasks as the input has partitions; a single-file
+    # input would build every block in one task.
+    rows = rows.repartition(blocks)
     als = ALS(rank=params.rank, maxIter=params.num_iterations, regParam=params.reg, seed=params.seed,
               implicitPrefs=False, nonnegative=False,
               numUserBlocks=blocks, numItemBlocks=blocks,

@@ -32,7 +32,7 @@ from cinerank.functions.vectors import MAX_RATING, dot
 from cinerank.operators.candidates import seen_pairs
 from cinerank.operators.factors import FactorModel
 from cinerank.operators.scoring import DEFAULT_NOISE_SEED, catalog_titles, served_prediction
-from cinerank.operators.stats import DEFAULT_MIN_RATINGS
+from cinerank.operators.stats import DEFAULT_MIN_RATINGS, filter_min_support, item_rating_counts
 from cinerank.session import ship_library
 from cinerank.sources.tables import usable_ratings
 
@@ -163,8 +163,7 @@ def _frontier_kernel(k: int, delta: float, max_rating: float, sigma: float = 0.0
         for j in range(1, x.shape[1]):
             s += np.outer(x[:, j], y[:, j])
         banned = np.zeros(s.shape, dtype=bool)
-        sole = items["sole_rater"].to_numpy(dtype=np.float64, na_value=np.nan)
-        banned |= sole[None, :] == uid[:, None].astype(np.float64)
+        banned |= items["has_sole"].to_numpy(bool) & (items["sole_rater"].to_numpy(np.int64) == uid[:, None])
         seen = users[users["kind"] == 1]
         if not seen.empty:
             urow = pd.Index(uid).get_indexer(seen["user_id"].to_numpy(dtype=np.int64))
@@ -234,7 +233,7 @@ def top_k_per_user(model: FactorModel, ratings: DataFrame, movies: DataFrame, us
     def ib(c):
         return F.pmod(F.xxhash64(c), F.lit(nib)).cast("int")
 
-    user_rows = users_f.select(F.lit(0).alias("kind"), "user_id", F.lit(None).cast("bigint").alias("movie_id"),
+    user_rows = users_f.select(F.lit(0).alias("kind"), "user_id", F.lit(0).cast("bigint").alias("movie_id"),
                                "features", ub("user_id").alias("ub"),
                                F.explode(F.sequence(F.lit(0), F.lit(nib - 1))).alias("ib"))
     if exclude_seen:
@@ -244,7 +243,9 @@ def top_k_per_user(model: FactorModel, ratings: DataFrame, movies: DataFrame, us
                                 F.lit(None).cast(users_f.schema["features"].dataType).alias("features"),
                                 ub("user_id").alias("ub"), ib("movie_id").alias("ib"))
         user_rows = user_rows.unionByName(seen_rows)
-    item_rows = items_f.select("movie_id", "sole_rater", "features", ib("movie_id").alias("ib"),
+    # Id columns hold no nulls, as pandas would turn them into floating point and round large ids.
+    item_rows = items_f.select("movie_id", F.col("sole_rater").isNotNull().alias("has_sole"),
+                               F.coalesce("sole_rater", F.lit(0)).alias("sole_rater"), "features", ib("movie_id").alias("ib"),
                                F.explode(F.sequence(F.lit(0), F.lit(nub - 1))).alias("ub"))
 
     ship_library(ratings.sparkSession)
@@ -264,3 +265,19 @@ def top_k_per_user(model: FactorModel, ratings: DataFrame, movies: DataFrame, us
               .select("user_id", "movie_id", "title", "n_ratings",
                       served_prediction("raw", sigma, seed, max_rating=max_rating).alias("prediction")))
     return _ranked(scored, k).select(*RESULT_COLUMNS)
+
+
+def top_k_cold_start(users: DataFrame, ratings: DataFrame, movies: DataFrame, k: int = DEFAULT_K,
+                     min_ratings: int = DEFAULT_MIN_RATINGS) -> DataFrame:
+    """The ``k`` most-rated movies for each of ``users`` who has no rating: ``user_id, rank, movie_id, title, n_ratings``.
+
+    Such users have no factor vector, so popularity stands in for a prediction.  Ties rank by movie id.
+    """
+    most_rated = Window.orderBy(F.col("n_ratings").desc(), F.col("movie_id"))  # k rows only
+    top = (filter_min_support(item_rating_counts(ratings), min_ratings).join(catalog_titles(movies), "movie_id")
+           .orderBy(F.col("n_ratings").desc(), F.col("movie_id")).limit(k)
+           .withColumn("rank", F.row_number().over(most_rated)))
+    newcomers = (users.select("user_id").distinct()
+                 .join(usable_ratings(ratings).select("user_id").distinct(), "user_id", "left_anti"))
+    return (newcomers.withColumn("rank", F.explode(F.sequence(F.lit(1), F.lit(k)))).join(F.broadcast(top), "rank")
+            .select("user_id", "rank", "movie_id", "title", "n_ratings"))

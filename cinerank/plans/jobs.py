@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cinerank.operators import candidates, evaluation, lifecycle, scoring, split, stats
 from cinerank.operators.factors import RELOAD_PARAMS, AlsParams, als_train, timed_als_train
 from cinerank.operators.recommend import top_k_per_user
+from cinerank.operators.recommend import top_k_cold_start as popular_for_newcomers
 from cinerank.session import work_dir
 from cinerank.sources import posts, sinks, tables, uploads
 from cinerank.streaming import ingest, item_stats, retrain
@@ -58,6 +59,18 @@ def item_rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.item_rating_counts(_ratings(spark, tables_dir))
 
 
+def item_stats_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.item_stats_by_genre(_ratings(spark, tables_dir), _read(spark, tables_dir, tables.MOVIES))
+
+
+def top_k_cold_start(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Popular movies for everyone on the roster, or asking for an answer, who has not rated anything."""
+    users = _read(spark, tables_dir, tables.VIEWERS).select("user_id").union(
+        _read(spark, tables_dir, tables.SERVING_REQUESTS).select("user_id"))
+    return popular_for_newcomers(users, _ratings(spark, tables_dir), _read(spark, tables_dir, tables.MOVIES),
+                                 min_ratings=MIN_SUPPORT)
+
+
 def filter_min_support(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.filter_min_support(stats.item_rating_stats(_ratings(spark, tables_dir)), MIN_SUPPORT)
 
@@ -290,6 +303,6 @@ def stream_retrain(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = _ratings(spark, tables_dir)
     retrain.run_retrain(spark, _posts_path(tables_dir), base, root, root + "/checkpoint", STARTUP_PARAMS)
     model = retrain.current_model(spark, root, STARTUP_PARAMS.rank)
-    if model is None:
+    if model is None:  # there are no posts; a failed fit or publication has raised an error above
         model = als_train(base, STARTUP_PARAMS, root + "/models/initial")
     return model.table()

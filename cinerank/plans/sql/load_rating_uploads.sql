@@ -16,7 +16,7 @@ v AS (
     CASE WHEN regexp_full_match(f1, '[+-]?[0-9]+') THEN TRY_CAST(f1 AS BIGINT) END AS movie_id,
     CASE WHEN regexp_full_match(f2, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(f2 AS DOUBLE) END AS rating,
     CASE WHEN regexp_full_match(f3, '[+-]?[0-9]+') THEN to_timestamp(TRY_CAST(f3 AS BIGINT)) END AS rated_at,
-    line IN ('userId,movieId,rating,timestamp', 'user_id,movie_id,rating') OR line_no = 1 AS is_header
+    line IN ('userId,movieId,rating,timestamp', 'user_id,movie_id,rating') AS is_header
   FROM t
 )
 SELECT source_file, line_no, user_id, movie_id, rating, rated_at FROM v

@@ -82,11 +82,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
-    """Atomic rename on the file system of ``src``: used to publish a completely written folder."""
+def publish_path(spark: SparkSession, src: str, dst: str) -> None:
+    """Publish a completely written folder by an atomic rename; raises if it did not take place.
+
+    The parent folder is made first: some file systems refuse a rename into a missing one.
+    """
     p, fs = _fs_path(spark, src)
     q, _ = _fs_path(spark, dst)
-    return bool(fs.rename(p, q))
+    fs.mkdirs(q.getParent())
+    if not fs.rename(p, q):
+        raise OSError(f"could not publish {src} as {dst}")
 
 
 def list_children(spark: SparkSession, path: str) -> list[str]:

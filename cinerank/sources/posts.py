@@ -7,7 +7,8 @@ JSON numbers or as strings holding them.  Extra keys are ignored and no range ch
 A redelivered message repeats the whole row, so rows with one ``post_id`` are one message.
 
 Parsing runs in the JVM: ``from_json`` reads every field as text (numbers keep their literal text,
-strings lose their quotes) and flags malformed bodies through a corrupt-record column.
+strings lose their quotes).  It ignores what follows a complete value, so a body is read as the first
+element of an array that ends with a mark: text after the object breaks the array or moves the mark.
 """
 
 from __future__ import annotations
@@ -22,13 +23,12 @@ JSON_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # An integral id: digits, optionally followed by a fraction of zeros only (``12`` or ``12.0``).
 JSON_INTEGRAL_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"
 
-_BODY_SCHEMA = "movieId STRING, rating STRING, _malformed STRING"
-_BODY_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_malformed",
-                 "allowNonNumericNumbers": "true"}
+_BODY_SCHEMA = "ARRAY<STRUCT<movieId: STRING, rating: STRING, end_mark: STRING>>"
+_BODY_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 
 
-def _body_fields(body: Column) -> Column:
-    return F.from_json(body, _BODY_SCHEMA, _BODY_OPTIONS)
+def _body_elements(body: Column) -> Column:
+    return F.from_json(F.concat(F.lit("["), body, F.lit(', {"end_mark": "1"}]')), _BODY_SCHEMA, _BODY_OPTIONS)
 
 
 def _integral(t: Column) -> Column:
@@ -48,11 +48,13 @@ def parse_post_bodies(posts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     projection, and each field is trimmed once, before the verdict reads them.
     """
     carried = ["post_id", "user_id", "received_at", *keep]
-    parsed = posts.select(*carried, F.col("body").alias("_body"), _body_fields(F.col("body")).alias("_j"))
+    parsed = posts.select(*carried, F.col("body").alias("_body"), _body_elements(F.col("body")).alias("_all"))
+    parsed = parsed.select(*carried, "_body", F.get("_all", F.lit(0)).alias("_j"),
+                           ((F.size("_all") == 2) & (F.get("_all", F.lit(1))["end_mark"] == "1")).alias("_alone"))
     fields = parsed.select(
         *carried,
         (F.col("_body").isNull() | (strip_blanks(F.col("_body")) == "")).alias("_empty"),
-        (F.col("_j").isNotNull() & F.col("_j._malformed").isNull()).alias("_object"),
+        (F.col("_j").isNotNull() & F.coalesce("_alone", F.lit(False))).alias("_object"),
         strip_blanks(F.col("_j.movieId")).alias("_m"),
         strip_blanks(F.col("_j.rating")).alias("_r"))
     values = fields.select(
@@ -84,16 +86,17 @@ def accepted_posts(posts: DataFrame) -> DataFrame:
     """One row per accepted message (redeliveries removed): post_id, user_id, movie_id, rating, received_at.
 
     Redeliveries share ``post_id``, so the de-duplication shuffles on that unique-ish key and
-    cannot be skewed by a popular movie or a heavy user.
+    cannot be skewed by a popular movie or a heavy user.  It comes after parsing, so it moves narrow
+    rows instead of message bodies.
     """
-    return (parse_post_bodies(posts.dropDuplicates(["post_id"]))
+    return (parse_post_bodies(posts).dropDuplicates(["post_id"])
             .where("accepted")
             .select("post_id", "user_id", "movie_id", "rating", "received_at"))
 
 
 def rejected_posts(posts: DataFrame) -> DataFrame:
     """One row per rejected message with its reason, for fixing and resending."""
-    return (parse_post_bodies(posts.dropDuplicates(["post_id"]), keep=("body",))
+    return (parse_post_bodies(posts, keep=("body",)).dropDuplicates(["post_id"])
             .where(~F.col("accepted"))
             .select("post_id", "user_id", "body", "reason", "received_at"))
 
@@ -116,9 +119,12 @@ def _variant_type(v: Column, path: str) -> Column:
 def parse_retrain_requests(requests: DataFrame) -> DataFrame:
     """One parameter row per distinct request: valid flag and rank, seed, num_iterations, reg.
 
-    Parameters are null for invalid requests.  Duplicate keys keep their last value.
+    Parameters are null for invalid requests; a request that repeats a key is invalid.  The body is read
+    as an array element, as text after the object would be ignored otherwise.
     """
-    v = F.try_parse_json(F.col("body"))
+    elements = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(', "end"]')))
+    alone = F.coalesce(F.try_variant_get(elements, "$[1]", "string") == "end", F.lit(False))
+    v = F.when(alone, F.try_variant_get(elements, "$[0]", "variant"))
     rank_t, seed_t = _variant_type(v, "$.rank"), _variant_type(v, "$.seed")
     iter_t, reg_t = _variant_type(v, "$.num_iterations"), _variant_type(v, "$.reg")
     rank = F.try_variant_get(v, "$.rank", "bigint")

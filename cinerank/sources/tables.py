@@ -7,6 +7,7 @@
 ``rating_posts``     post_id, user_id, body, sent_at, received_at (posted rating messages)
 ``retrain_requests`` request_id, body, requested_at        (model refit requests)
 ``holdout_scores``   user_id, movie_id, rating, <model>_hat... (a holdout scored by models)
+``serving_requests`` call_id, user_id, movie_id, requested_at (calls for predictions)
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ UPLOAD_LINES = "upload_lines"
 RATING_POSTS = "rating_posts"
 RETRAIN_REQUESTS = "retrain_requests"
 HOLDOUT_SCORES = "holdout_scores"
+SERVING_REQUESTS = "serving_requests"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -35,7 +37,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def usable_ratings(ratings: DataFrame) -> DataFrame:
     """Rating rows that carry a rating.  Repeats and re-ratings are all kept: ratings are a bag."""
     return ratings.where(F.col("rating").isNotNull())
-
-
-def read_usable_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return usable_ratings(read_table(spark, tables_dir, RATINGS).select("user_id", "movie_id", "rating"))

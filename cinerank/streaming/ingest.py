@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.sources.posts import parse_post_bodies
-from cinerank.streaming.common import batch_folder, read_posts_stream, run_available_now
+from cinerank.streaming.common import batch_folder, parsed_posts_stream, run_available_now
 
 ACCEPTED_SCHEMA = "post_id BIGINT, user_id BIGINT, movie_id BIGINT, rating DOUBLE, received_at TIMESTAMP"
 REJECTED_SCHEMA = "post_id BIGINT, user_id BIGINT, body STRING, reason STRING, received_at TIMESTAMP"
@@ -21,7 +20,7 @@ REJECTED_SCHEMA = "post_id BIGINT, user_id BIGINT, body STRING, reason STRING, r
 def ingest_writer(spark: SparkSession, posts_path: str, sink_root: str,
                   max_files_per_trigger: int | None = None):
     """The stream writer (not started): validate, de-duplicate and append per micro-batch."""
-    parsed = parse_post_bodies(read_posts_stream(spark, posts_path, max_files_per_trigger), keep=("body",))
+    parsed = parsed_posts_stream(spark, posts_path, max_files_per_trigger, keep=("body",))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

@@ -11,16 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.sources.posts import parse_post_bodies
 from cinerank.sources.tables import usable_ratings
-from cinerank.streaming.common import batch_folder, read_posts_stream, run_available_now
+from cinerank.streaming.common import batch_folder, parsed_posts_stream, run_available_now
 
 TOTALS_SCHEMA = "movie_id BIGINT, n BIGINT, total DOUBLE, batch_id INT"
 
 
 def item_stats_writer(spark: SparkSession, posts_path: str, totals_root: str,
                       max_files_per_trigger: int | None = None):
-    accepted = parse_post_bodies(read_posts_stream(spark, posts_path, max_files_per_trigger)).where("accepted")
+    accepted = parsed_posts_stream(spark, posts_path, max_files_per_trigger).where("accepted")
     totals = accepted.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

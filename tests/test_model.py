@@ -36,16 +36,22 @@ def test_one_vector_per_id(ratings, model):
     assert all(len(r["features"]) == PARAMS.rank for r in u)
 
 
-def test_id_check_counts_partitions_that_hold_rows(spark):
+def test_id_check_counts_rows(spark):
     rows = spark.createDataFrame([(1, 2, 3.0), (4, 5, 1.0), (6, 7, 2.0)],
                                  "user_id bigint, movie_id bigint, rating double")
-    assert check_id_range(rows.repartition(1)) == 1
-    assert 1 <= check_id_range(rows.repartition(3)) <= 3
+    assert check_id_range(rows.repartition(3)) == rows.count()
     assert check_id_range(rows.where("rating > 9")) == 0
     with pytest.raises(ValueError, match="32-bit"):
         check_id_range(spark.createDataFrame([(2**31, 1, 1.0)], "user_id bigint, movie_id bigint, rating double"))
 
 
+def test_factors_do_not_depend_on_the_input_partitions(ratings):
+    params = AlsParams(rank=3, seed=5, num_iterations=4, reg=0.1)
+    a, b = ({(r.side, r.id): r.features for r in als_train(ratings.repartition(n), params).table().collect()} for n in (4, 16))
+    assert a.keys() == b.keys()
+    assert all(np.allclose(a[key], b[key], atol=1e-3) for key in a)
+
+
 def test_user_vectors_solve_the_normal_equations(ratings, model):
     Y = {r["id"]: np.array(r["features"], dtype=float) for r in model.item_factors.collect()}
     X = {r["id"]: np.array(r["features"], dtype=float) for r in model.user_factors.collect()}

@@ -19,6 +19,17 @@ BODIES = [
     (11, '{"movieId": 1, "rating": 3, "movieId": 7}', True, 7, 3.0),
     (12, '{"movieId": 12, "rating": null}', False, 12, None),
     (13, '{"movieId": 9, "rating": -1}', True, 9, -1.0),
+    (14, "{'movieId': 9, 'rating': 1}", False, None, None),
+    (15, '{"movieId": 9, "rating": 1} thanks', False, None, None),
+    (16, '{"movieId": 9, "rating": 1} {"movieId": 8, "rating": 2}', False, None, None),
+    (17, '{"movieId": 9, "rating": 1}, {"movieId": 8, "rating": 2}', False, None, None),
+    (18, '{"movieId": 9, "rating": 1}] x', False, None, None),
+    (19, '[{"movieId": 9, "rating": 1}]', False, None, None),
+    (20, '5', False, None, None),
+    (21, 'null', False, None, None),
+    (22, ' {"movieId": 9, "rating": 1, "more": {"a": [1, 2]}}\n', True, 9, 1.0),
+    (23, None, False, None, None),
+    (24, '{}', False, None, None),
 ]
 
 
@@ -53,6 +64,10 @@ REQUESTS = [
     (7, '{"rank": 8, "seed": 5, "num_iterations": 10, "reg": 0.1, "note": "x"}', True),
     (8, '{"rank": 8, "seed": 5, "num_iterations": 10, "reg": 0.', False),
     (9, '{"rank": 8, "seed": 99999999999999999999, "num_iterations": 10, "reg": 0.1}', False),
+    (10, '{"rank": 8, "seed": 5, "num_iterations": 10, "reg": 0.1} please', False),
+    (11, '{"rank": 8, "seed": 5, "num_iterations": 10, "reg": 0.1}] x', False),
+    (12, '{"rank": 8, "seed": 5, "num_iterations": 10, "reg": 0.1, "rank": 9}', False),
+    (13, None, False),
 ]
 
 

@@ -110,3 +110,14 @@ def test_blocked_top_k_equals_brute_force(spark, sigma, exclude_seen):
     assert got.user_id.tolist() == want.user_id.tolist()
     assert got.movie_id.tolist() == want.movie_id.tolist()
     assert np.allclose(got.prediction.to_numpy(), want.prediction.to_numpy())
+
+
+def test_neighbouring_large_ids_are_told_apart(spark):
+    big = 2**53
+    vectors = [(big + i, [1.0, 1.0 + i]) for i in range(4)]
+    users, items = (spark.createDataFrame(vectors, "id bigint, features array<double>") for _ in range(2))
+    ratings = spark.createDataFrame([(big, big, 4.0), (big + 1, big + 1, 4.0)], "user_id bigint, movie_id bigint, rating double")
+    movies = spark.createDataFrame([(big, "a"), (big + 1, "b")], "movie_id bigint, title string")
+    for exclude_seen in (False, True):
+        got = top_k_per_user(FactorModel(users, items, 2), ratings, movies, min_ratings=1, exclude_seen=exclude_seen).collect()
+        assert {(r.user_id, r.movie_id) for r in got} == {(big, big + 1), (big + 1, big)}
