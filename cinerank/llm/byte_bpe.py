@@ -15,11 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cinerank.llm.common import BoundedCache, id_and_text, per_worker, read_file, ready
+from cinerank.llm.common import BoundedCache, id_and_text, per_worker, read_file, ready, texts_in_parts
 from cinerank.llm.pretokens import SEPARATOR, token_starts
 
-CHARS_AT_ONCE = 1 << 20
-
 
 def read_ranks(rank_lines: bytes) -> dict[bytes, int]:
     """Token bytes and their ranks from the lines ``<base64 of the bytes> <rank>``."""
@@ -58,19 +56,6 @@ def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[piece[at:end[at]]] for at in range(n) if not gone[at]]
 
 
-def _batches_of_texts(column: pa.Array) -> Iterator[list[str]]:
-    """Texts in lists of about ``CHARS_AT_ONCE`` characters."""
-    texts, size = [], 0
-    for value in column:
-        texts.append(value.as_py())
-        size += len(texts[-1])
-        if size >= CHARS_AT_ONCE:
-            yield texts
-            texts, size = [], 0
-    if texts:
-        yield texts
-
-
 def encode_texts(texts: list[str], cache: BoundedCache) -> list[bytes]:
     """Ids of each text as 32-bit integers in bytes; ``cache`` maps a pre-token to its ids' bytes."""
     joined = SEPARATOR.join(texts)
@@ -103,7 +88,7 @@ def encode(docs: DataFrame, rank_file: str, cache_pieces: int = 400_000) -> Data
         cache = per_worker("byte_bpe", (rank_file, cache_pieces), build)
         for batch in batches:
             at = 0
-            for texts in _batches_of_texts(batch.column("text")):
+            for texts in texts_in_parts(batch.column("text")):
                 encoded = encode_texts(texts, cache)
                 offsets = np.zeros(len(texts) + 1, np.int32)
                 np.cumsum([len(e) // 4 for e in encoded], out=offsets[1:])

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.session import ship_library, work_dir
 
+CHARS_AT_ONCE = 1 << 20
 _WORKER: dict = {}
 
 
@@ -51,6 +53,42 @@ def ready(spark: SparkSession) -> None:
     ship_library(spark)
 
 
+def texts_in_parts(column: pa.Array) -> Iterator[list[str]]:
+    """The texts of a column in lists of about ``CHARS_AT_ONCE`` characters."""
+    texts, size = [], 0
+    for value in column:
+        texts.append(value.as_py())
+        size += len(texts[-1])
+        if size >= CHARS_AT_ONCE:
+            yield texts
+            texts, size = [], 0
+    if texts:
+        yield texts
+
+
+class WordTable(dict):
+    """A value per word, computed for many new words at once, with a bound on the words that are kept.
+
+    When the table is full only the words at hand stay, which the frequent ones are always among, and ``seed``.
+    """
+
+    def __init__(self, compute: Callable[[list[str]], list], limit: int, seed: dict | None = None):
+        super().__init__(seed or {})
+        self.compute, self.limit, self.seed = compute, limit, seed or {}
+
+    def values_of(self, texts: list[list[str]]) -> list[map]:
+        """The values of the words of each text, in order."""
+        words = set().union(*texts)
+        new = list(words - self.keys())
+        if len(self) + len(new) > self.limit + len(self.seed):
+            stay = {word: self[word] for word in words & self.keys()}
+            self.clear()
+            self.update(self.seed)
+            self.update(stay)
+        self.update(zip(new, self.compute(new)))
+        return [map(self.__getitem__, text) for text in texts]
+
+
 class BoundedCache(dict):
     """A dictionary that computes missing values and starts again from ``seed`` when it is full.
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinerank.llm.common import BoundedCache, id_and_text, per_worker, read_file, ready
+from cinerank.llm.common import WordTable, id_and_text, per_worker, read_file, ready, texts_in_parts
 from cinerank.llm.words import cut_words
 from cinerank.session import work_dir
 
@@ -112,7 +113,7 @@ class TokenShard:
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str | None = None,
-                      sequence_length: int = 2048, cache_words: int = 300_000) -> DataFrame:
+                      sequence_length: int = 2048, cache_words: int = 600_000) -> DataFrame:
     """Encode every document, append ``end_id`` to each, and write the shards; returns the index.
 
     The index has a row per document: ``doc_id, shard, path, place, n_tokens``, where ``place`` is the number
@@ -128,19 +129,20 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
             tokenizer = _tokenizer(shared.value)
             size = max(tokenizer.get_vocab_size(), end_id + 1)
             dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
-            return dtype, BoundedCache(
-                lambda w: np.array(tokenizer.encode(w, add_special_tokens=False).ids, dtype).tobytes(), cache_words)
+            return dtype, WordTable(lambda words: [array(dtype.char, e.ids).tobytes() for e in tokenizer.encode_batch_fast(
+                words, add_special_tokens=False)], cache_words)
 
-        dtype, cache = per_worker("token_files", (tokenizer_file, end_id, cache_words), build)
+        dtype, words = per_worker("token_files", (tokenizer_file, end_id, cache_words), build)
         end, shard, writer = np.array([end_id], dtype).tobytes(), TaskContext.get().partitionId(), None
         path = f"{folder}/shards/{shard:06d}-{uuid.uuid4().hex}.arrows"
         for batch in batches:
             places, counts = [], []
-            for text in batch.column("text"):
+            for texts in texts_in_parts(batch.column("text")):
                 writer = writer or _ShardWriter(path, sequence_length, dtype)
-                ids = np.frombuffer(b"".join(map(cache.__getitem__, cut_words(text.as_py()))) + end, dtype)
-                places.append(writer.add(ids))
-                counts.append(len(ids))
+                for encoded in words.values_of([cut_words(t) for t in texts]):
+                    ids = np.frombuffer(b"".join(encoded) + end, dtype)
+                    places.append(writer.add(ids))
+                    counts.append(len(ids))
             n = len(places)
             yield pa.record_batch([batch.column("doc_id"), pa.array([shard] * n, pa.int64()), pa.array([path] * n, pa.string()),
                                    pa.array(places, pa.int64()), pa.array(counts, pa.int64())],
