@@ -18,7 +18,6 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,19 +28,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinerank.llm.common import WordTable, id_and_text, per_worker, read_file, ready, texts_in_parts
-from cinerank.llm.words import cut_words
+from cinerank.llm.words import WordEncoder, cut_words
 from cinerank.session import work_dir
 
 BATCH_ROWS = 256
 INDEX_SCHEMA = "doc_id long, shard long, path string, place long, n_tokens long"
 
 
-def _tokenizer(vocabulary: bytes):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-    return Tokenizer.from_str(vocabulary.decode())
-
-
 class _ShardWriter:
     """Packs ids into fixed-size-list rows and writes them batch by batch."""
 
@@ -113,7 +106,7 @@ class TokenShard:
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str | None = None,
-                      sequence_length: int = 2048, cache_words: int = 600_000) -> DataFrame:
+                      sequence_length: int = 2048, cache_words: int = 1_000_000) -> DataFrame:
     """Encode every document, append ``end_id`` to each, and write the shards; returns the index.
 
     The index has a row per document: ``doc_id, shard, path, place, n_tokens``, where ``place`` is the number
@@ -126,11 +119,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def build():
-            tokenizer = _tokenizer(shared.value)
-            size = max(tokenizer.get_vocab_size(), end_id + 1)
-            dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
-            return dtype, WordTable(lambda words: [array(dtype.char, e.ids).tobytes() for e in tokenizer.encode_batch_fast(
-                words, add_special_tokens=False)], cache_words)
+            encoder = WordEncoder(shared.value, least_ids=end_id + 1)
+            return encoder.dtype, WordTable(encoder, cache_words)
 
         dtype, words = per_worker("token_files", (tokenizer_file, end_id, cache_words), build)
         end, shard, writer = np.array([end_id], dtype).tobytes(), TaskContext.get().partitionId(), None

@@ -7,8 +7,11 @@ encoded by themselves, and the results joined: the ids are those of the whole te
 
 from __future__ import annotations
 
+import os
 import re
 
+import numpy as np
+
 _CUT = re.compile(r" (?=\S)")
 _INNER = re.compile(r" (?!\S)")
 
@@ -20,3 +23,35 @@ def cut_words(text: str) -> list[str]:
     parts = [" " + p for p in parts]
     parts[0] = first
     return parts
+
+
+class WordEncoder:
+    """Token ids of many words at once, as bytes of ``dtype`` per word.
+
+    Words that begin where a text is always cut are encoded as one text, which saves the library a call's work per word;
+    the tokens' sizes in bytes tell where each word's ids end.
+    """
+
+    def __init__(self, vocabulary: bytes, dtype: np.dtype | None = None, least_ids: int = 0):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+        self.tokenizer = Tokenizer.from_str(vocabulary.decode())
+        sizes = {i: len(token) for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items()}  # a letter per byte
+        sizes |= {i: len(token.content.encode()) for i, token in self.tokenizer.get_added_tokens_decoder().items()}
+        self.sizes = np.array([sizes.get(i, 0) for i in range(max(sizes) + 1)])
+        self.dtype = dtype or np.dtype("<u2" if max(len(self.sizes), least_ids) <= 1 << 16 else "<u4")
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, self.dtype) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def __call__(self, words: list[str]) -> list[bytes]:
+        joined = [w for w in words if _CUT.match(w)]
+        ids, ends = self._ids(["".join(joined)])[0], np.cumsum([len(w.encode()) for w in joined])
+        reached, found = np.cumsum(self.sizes[ids]), {}
+        if joined and reached[-1] == ends[-1]:
+            data, width, start = ids.tobytes(), self.dtype.itemsize, 0
+            for word, end in zip(joined, (np.searchsorted(reached, ends, "right") * width).tolist()):
+                found[word], start = data[start:end], end
+        rest = [w for w in words if w not in found]
+        found.update(zip(rest, (x.tobytes() for x in self._ids(rest))))
+        return [found[w] for w in words]
