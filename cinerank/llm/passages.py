@@ -72,7 +72,7 @@ def repeated_passages(docs: DataFrame, least_bytes: int = 100) -> DataFrame:
     Of equal chunks the one with the smallest ``(doc_id, start)`` is the original.  Runs of other chunks with at least
     ``least_bytes`` bytes are reported, with the ids of the documents that hold the originals.  Places are in bytes of the
     text in UTF-8.  Documents without an id are left out, as nothing could refer to them; a row that repeats an id
-    and its text adds nothing.
+    and its text adds nothing.  Runs of one repeated word are mostly missed, as such text has no places to cut by content.
     """
     pieces = stored(chunks(docs), "chunks")
     several = stored(pieces.groupBy("digest").count().where("count > 1").select("digest"), "several")
