@@ -33,7 +33,7 @@ from cinerank.operators.candidates import seen_pairs
 from cinerank.operators.factors import FactorModel
 from cinerank.operators.scoring import DEFAULT_NOISE_SEED, catalog_titles, served_prediction
 from cinerank.operators.stats import DEFAULT_MIN_RATINGS, filter_min_support, item_rating_counts
-from cinerank.session import ship_library
+from cinerank.session import ship_library, store_table
 from cinerank.sources.tables import usable_ratings
 
 DEFAULT_K = 5
@@ -197,34 +197,50 @@ def _frontier_kernel(k: int, delta: float, max_rating: float, sigma: float = 0.0
     return kernel
 
 
+def rankable_items(model: FactorModel, ratings: DataFrame, movies: DataFrame,
+                   min_ratings: int = DEFAULT_MIN_RATINGS) -> DataFrame:
+    """The ``eligible_items`` that have a vector, with it as ``features``."""
+    vectors = model.item_factors.select(F.col("id").alias("movie_id"), "features")
+    return eligible_items(ratings, movies, min_ratings).join(vectors, "movie_id")
+
+
 def top_k_per_user(model: FactorModel, ratings: DataFrame, movies: DataFrame, users: DataFrame | None = None,
                    k: int = DEFAULT_K, min_ratings: int = DEFAULT_MIN_RATINGS, exclude_seen: bool = False,
-                   sigma: float = 0.0, seed: int = DEFAULT_NOISE_SEED,
-                   user_block: int | None = None, item_block: int = ITEM_BLOCK,
-                   max_rating: float = MAX_RATING) -> DataFrame:
+                   sigma: float = 0.0, seed: int = DEFAULT_NOISE_SEED, **blocks) -> DataFrame:
     """Top ``k`` per user in one job: ``user_id, rank, movie_id, title, prediction, n_ratings``.
 
     ``users`` is a table with a ``user_id`` column (default: every user with a rating); users
     without a vector get no rows.
     """
     if users is None:
-        users = usable_ratings(ratings).select("user_id").distinct()
-    items = eligible_items(ratings, movies, min_ratings)
-    item_vec = model.item_factors.select(F.col("id").alias("movie_id"), "features")
-    items_f = items.join(item_vec, "movie_id")
-    users_f = (users.select("user_id").distinct()
-               .join(model.user_factors.select(F.col("id").alias("user_id"), "features"), "user_id"))
+        users = usable_ratings(ratings).select("user_id")
+    items = store_table(rankable_items(model, ratings, movies, min_ratings), "top_k", "items")
+    return rank_items(users, model, items, seen_pairs(ratings) if exclude_seen else None, k, sigma, seed, **blocks)
+
 
-    # Two small actions size the block grid; the grid then bounds every task's work.
-    n_users, n_items = users_f.count(), items_f.count()
+def rank_items(users: DataFrame, model: FactorModel, items: DataFrame, seen: DataFrame | None = None,
+               k: int = DEFAULT_K, sigma: float = 0.0, seed: int = DEFAULT_NOISE_SEED, digits: int | None = None,
+               user_block: int | None = None, item_block: int = ITEM_BLOCK,
+               max_rating: float = MAX_RATING) -> DataFrame:
+    """Top ``k`` of the stored table ``items`` (see :func:`rankable_items`) for each of ``users``.
+
+    ``seen`` holds ``(user_id, movie_id)`` pairs to leave out.  With ``digits`` set, predictions are rounded before
+    they are ranked.
+    """
+    spark = items.sparkSession
+    users_f = store_table(users.select("user_id").distinct()
+                          .join(model.user_factors.select(F.col("id").alias("user_id"), "features"), "user_id"),
+                          "top_k", "users")
+
+    # Two counts of stored tables size the block grid; the grid then bounds every task's work.
+    n_users, n_items = users_f.count(), items.count()
     if n_users == 0 or n_items == 0:
-        return ratings.sparkSession.createDataFrame([], "user_id bigint, rank int, movie_id bigint, title string, "
+        return spark.createDataFrame([], "user_id bigint, rank int, movie_id bigint, title string, "
                                          "prediction double, n_ratings bigint")
     if user_block is None:
         # Enough cells to keep every core busy on small inputs, at most 4096 users per block on
         # large ones (the user side is copied once per movie block, the movies once per user block).
-        cores = ratings.sparkSession.sparkContext.defaultParallelism
-        user_block = min(MAX_USER_BLOCK, max(MIN_USER_BLOCK, math.ceil(n_users / (2 * cores))))
+        user_block = min(MAX_USER_BLOCK, max(MIN_USER_BLOCK, math.ceil(n_users / (2 * spark.sparkContext.defaultParallelism))))
     nub, nib = _block_count(n_users, user_block), _block_count(n_items, item_block)
 
     def ub(c):
@@ -236,23 +252,23 @@ def top_k_per_user(model: FactorModel, ratings: DataFrame, movies: DataFrame, us
     user_rows = users_f.select(F.lit(0).alias("kind"), "user_id", F.lit(0).cast("bigint").alias("movie_id"),
                                "features", ub("user_id").alias("ub"),
                                F.explode(F.sequence(F.lit(0), F.lit(nib - 1))).alias("ib"))
-    if exclude_seen:
-        seen = (seen_pairs(ratings).join(items.select("movie_id"), "movie_id", "left_semi")
+    if seen is not None:
+        seen = (seen.join(items.select("movie_id"), "movie_id", "left_semi")
                 .join(users_f.select("user_id"), "user_id", "left_semi"))
         seen_rows = seen.select(F.lit(1).alias("kind"), "user_id", "movie_id",
                                 F.lit(None).cast(users_f.schema["features"].dataType).alias("features"),
                                 ub("user_id").alias("ub"), ib("movie_id").alias("ib"))
         user_rows = user_rows.unionByName(seen_rows)
     # Id columns hold no nulls, as pandas would turn them into floating point and round large ids.
-    item_rows = items_f.select("movie_id", F.col("sole_rater").isNotNull().alias("has_sole"),
+    item_rows = items.select("movie_id", F.col("sole_rater").isNotNull().alias("has_sole"),
                                F.coalesce("sole_rater", F.lit(0)).alias("sole_rater"), "features", ib("movie_id").alias("ib"),
                                F.explode(F.sequence(F.lit(0), F.lit(nub - 1))).alias("ub"))
 
-    ship_library(ratings.sparkSession)
-    delta = float(sigma) * max_abs_gauss() if sigma else 0.0
+    ship_library(spark)
+    # How far noise and rounding can move a score; pairs this close to the k-th are ranked by their final score.
+    delta = (float(sigma) * max_abs_gauss() if sigma else 0.0) + (0.0 if digits is None else 10.0 ** -digits)
     # The cells are few and their input small, but each is heavy work: fix the partition count
     # so adaptive execution does not coalesce the cells into a handful of tasks.
-    spark = ratings.sparkSession
     cap_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
     n_parts = min(nub * nib, cap_parts)
     user_rows = user_rows.repartition(n_parts, "ub", "ib")
@@ -263,7 +279,7 @@ def top_k_per_user(model: FactorModel, ratings: DataFrame, movies: DataFrame, us
                                "user_id bigint, movie_id bigint, raw double"))
     scored = (frontier.join(items.select("movie_id", "title", "n_ratings"), "movie_id")
               .select("user_id", "movie_id", "title", "n_ratings",
-                      served_prediction("raw", sigma, seed, max_rating=max_rating).alias("prediction")))
+                      served_prediction("raw", sigma, seed, digits=digits, max_rating=max_rating).alias("prediction")))
     return _ranked(scored, k).select(*RESULT_COLUMNS)
 
 

@@ -38,14 +38,6 @@ def score_pairs(pairs: DataFrame, model: FactorModel, score_col: str = "raw") ->
             .select(*pairs.columns, score_col))
 
 
-def score_pairs_keep_all(pairs: DataFrame, model: FactorModel, score_col: str = "raw") -> DataFrame:
-    """Like :func:`score_pairs` but pairs that cannot be scored keep a null score."""
-    return (pairs.join(_user_side(model), "user_id", "left").join(_item_side(model), "movie_id", "left")
-            .withColumn(score_col, dot("_uf", "_if", model.rank))
-            .drop("_uf", "_if")
-            .select(*pairs.columns, score_col))
-
-
 def noise(user: Column | str, movie: Column | str, sigma: float = DEFAULT_SIGMA,
           seed: int = DEFAULT_NOISE_SEED) -> Column:
     """``sigma * g`` with ``g`` a standard normal drawn from the pair's keyed hash.

@@ -13,9 +13,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.operators import candidates, evaluation, lifecycle, scoring, split, stats
+from cinerank.operators import candidates, evaluation, lifecycle, scoring, serving, split, stats
 from cinerank.operators.factors import RELOAD_PARAMS, AlsParams, als_train, timed_als_train
-from cinerank.operators.recommend import top_k_per_user
 from cinerank.operators.recommend import top_k_cold_start as popular_for_newcomers
 from cinerank.session import work_dir
 from cinerank.sources import posts, sinks, tables, uploads
@@ -111,8 +110,6 @@ def add_ratings_and_retrain(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reload_and_retrain(spark: SparkSession, tables_dir: str) -> DataFrame:
     snapshot = lifecycle.reload_and_retrain(_uploads(spark, tables_dir), RELOAD_PARAMS)
     log.info("reload_and_retrain: fit in %.2f s, published at %s", snapshot.train_seconds, snapshot.path)
-    spark.createDataFrame([(snapshot.train_seconds,)], "train_seconds double") \
-        .write.mode("overwrite").parquet(snapshot.path + "/report")
     return snapshot.model.table()
 
 
@@ -140,8 +137,23 @@ def startup_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Start-up job: summarise, fit rank 8 / seed 5 / 10 iterations / reg 0.16, top five per user."""
     ratings = _ratings(spark, tables_dir)
     snapshot = lifecycle.build_snapshot(ratings, _read(spark, tables_dir, tables.MOVIES), STARTUP_PARAMS)
-    return top_k_per_user(snapshot.model, snapshot.ratings, _read(spark, tables_dir, tables.MOVIES),
-                          k=5, min_ratings=MIN_SUPPORT)
+    return serving.recommend(snapshot, k=5, min_ratings=MIN_SUPPORT)
+
+
+def refresh_recommendations(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Add uploaded and posted ratings to the durable ratings table, refit on it and serve everyone's top five.
+
+    ``store`` is the folder that holds the ratings table and the published snapshots; runs that name the same one add
+    only what is new.  Without it each run starts a folder of its own.
+    """
+    store = store or work_dir(spark, "refresh")
+    uploaded = uploads.accepted_rating_lines(_uploads(spark, tables_dir)).select(
+        F.col("source_file").alias("source"), F.col("line_no").cast("bigint").alias("source_id"), "user_id", "movie_id", "rating")
+    posted = posts.accepted_posts(_read(spark, tables_dir, tables.RATING_POSTS)).select(
+        F.lit("posts").alias("source"), F.col("post_id").alias("source_id"), "user_id", "movie_id", "rating")
+    ratings = lifecycle.extend_ratings_table(store + "/ratings", _ratings(spark, tables_dir), uploaded.unionByName(posted))
+    snapshot = lifecycle.build_snapshot(ratings, _read(spark, tables_dir, tables.MOVIES), STARTUP_PARAMS, store + "/published")
+    return serving.recommend(snapshot, k=5, min_ratings=MIN_SUPPORT)
 
 
 def ingest_retrain_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -282,8 +294,9 @@ def parse_rating_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return posts.parse_rating_events(_read(spark, tables_dir, tables.RATING_POSTS))
 
 
-def stream_ingest_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = work_dir(spark, "stream_ingest")
+def stream_ingest_ratings(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Ingest the posts that have arrived; runs that name the same ``store`` go on where the last one stopped."""
+    root = store or work_dir(spark, "stream_ingest")
     ingest.run_ingest(spark, _posts_path(tables_dir), root + "/sink", root + "/checkpoint")
     return ingest.read_ingested(spark, root + "/sink")
 

@@ -11,7 +11,7 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the library relies on: adaptive execution with skew-join splitting, UTC timestamps.
 DEFAULT_CONF = {
@@ -70,6 +70,13 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([root, "cinerank", *parts, run])
 
 
+def store_table(df: DataFrame, *parts: str) -> DataFrame:
+    """Write ``df`` to a fresh work folder and read it back: it is computed once, however often it is used."""
+    path = work_dir(df.sparkSession, *parts)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
