@@ -14,8 +14,11 @@ recomputes from the last checkpoint rather than from the first iteration.
 from __future__ import annotations
 
 import time
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -94,6 +97,30 @@ def als_fit(ratings: DataFrame, params: AlsParams = AlsParams()):
     return als.fit(typed)
 
 
+def fit_users(ratings: DataFrame, item_factors: DataFrame, rank: int, reg: float) -> DataFrame:
+    """Vectors of the users in ``ratings``, fit to movie vectors that stay as they are: ``id, features``.
+
+    Minimises ``sum (r - x.y)^2 + reg * n * |x|^2`` over a user's ``n`` rows.  Spark sums the products per user, partly before
+    the shuffle, so a heavy user costs one row per partition; what is left is a ``rank`` x ``rank`` system each.
+    """
+    y = [F.col("features")[k].cast("double") for k in range(rank)]
+    rows, cols = np.triu_indices(rank)
+    sums = (ratings.join(item_factors.select(F.col("id").alias("movie_id"), "features"), "movie_id").groupBy("user_id")
+            .agg(F.array(*[F.sum(y[i] * y[j]) for i, j in zip(rows.tolist(), cols.tolist())]).alias("products"),
+                 F.array(*[F.sum(F.col("rating") * v) for v in y]).alias("target"), F.count(F.lit(1)).alias("n")))
+
+    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in batches:
+            if len(part):
+                system = np.zeros((len(part), rank, rank))
+                system[:, rows, cols] = system[:, cols, rows] = np.vstack(part["products"])
+                system += reg * part["n"].to_numpy()[:, None, None] * np.eye(rank)
+                x = np.linalg.solve(system, np.vstack(part["target"])[:, :, None])[:, :, 0]
+                yield pd.DataFrame({"id": part["user_id"], "features": list(x)})
+
+    return sums.mapInPandas(solve, "id bigint, features array<double>")
+
+
 def save_model(model: FactorModel, path: str) -> FactorModel:
     """Write both factor tables below ``path`` and return the model read back.
 

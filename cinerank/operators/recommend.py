@@ -283,6 +283,24 @@ def rank_items(users: DataFrame, model: FactorModel, items: DataFrame, seen: Dat
     return _ranked(scored, k).select(*RESULT_COLUMNS)
 
 
+def similar_items(items: DataFrame, rank: int, k: int = DEFAULT_K, digits: int = 6) -> DataFrame:
+    """The ``k`` movies most like each of ``items`` (see :func:`rankable_items`), by the cosine of their vectors.
+
+    ``movie_id, rank, similar_id, title, similarity``, rounded to ``digits`` before ranking; ties rank by movie id.  A movie
+    whose vector is zero is like no other.
+    """
+    length = F.sqrt(dot("features", "features", rank))
+    unit = store_table(items.where(length > 0).withColumns({
+        "features": F.transform("features", lambda v: v.cast("double") / length),
+        "sole_rater": F.lit(None).cast("bigint")}), "similar")
+    directions = FactorModel(unit.select(F.col("movie_id").alias("id"), "features"), unit, rank)
+    movies = unit.select(F.col("movie_id").alias("user_id"))
+    itself = unit.select(F.col("movie_id").alias("user_id"), "movie_id")
+    return rank_items(movies, directions, unit, itself, k, digits=digits).select(
+        F.col("user_id").alias("movie_id"), "rank", F.col("movie_id").alias("similar_id"), "title",
+        F.col("prediction").alias("similarity"))
+
+
 def top_k_cold_start(users: DataFrame, ratings: DataFrame, movies: DataFrame, k: int = DEFAULT_K,
                      min_ratings: int = DEFAULT_MIN_RATINGS) -> DataFrame:
     """The ``k`` most-rated movies for each of ``users`` who has no rating: ``user_id, rank, movie_id, title, n_ratings``.

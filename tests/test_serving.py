@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,3 +73,27 @@ def test_ingest_goes_on_in_the_same_store(spark, data_root, scratch):
     small = os.path.join(data_root, "sf0.001")
     first = jobs.stream_ingest_ratings(spark, small, scratch).count()
     assert first > 0 and jobs.stream_ingest_ratings(spark, small, scratch).count() == first
+
+
+def test_posting_users_get_least_squares_predictions(spark):
+    random = np.random.default_rng(3)
+    vectors = {m: random.random(3) * 1.5 for m in range(30)}
+    rows = [(int(u), int(m), float(r)) for u, m, r in zip(random.integers(0, 12, 300), random.integers(0, 29, 300), random.integers(1, 6, 300))]
+    posted = [(0, 3, 5.0), (1, 4, 1.0), (1, 4, 1.0), (2**60 + 1, 29, 4.0)]  # movie 29 has one rater, who is new
+    schema = "user_id bigint, movie_id bigint, rating double"
+    movies = spark.createDataFrame([(m, f"Movie {m}") for m in range(30)], "movie_id bigint, title string")
+    items = spark.createDataFrame([(m, v.tolist()) for m, v in vectors.items()], "id bigint, features array<double>")
+    got = serving.recommend_after_posts(spark.createDataFrame(posted, schema), spark.createDataFrame(rows + [(0, 1, None)], schema),
+                                        items, 3, movies, reg=0.2, min_ratings=1).collect()
+    every = rows + posted
+    want = []
+    for user in {u for u, _, _ in posted}:
+        own = [(vectors[m], r) for u, m, r in every if u == user]
+        y, r = np.array([v for v, _ in own]), np.array([r for _, r in own])
+        x = np.linalg.solve(y.T @ y + 0.2 * len(own) * np.eye(3), y.T @ r)
+        others = {m for u, m, _ in every if u != user}
+        best = sorted((-round(min(float(x @ vectors[m]), 5.0), 6), m) for m in others)[:5]
+        want += [(user, n, m, -p) for n, (p, m) in enumerate(best, 1)]
+    found = sorted((r.user_id, r["rank"], r.movie_id, r.prediction) for r in got)
+    assert [f[:3] for f in found] == [w[:3] for w in sorted(want)]
+    assert np.allclose([f[3] for f in found], [w[3] for w in sorted(want)], atol=2e-6)
