@@ -67,7 +67,7 @@ class ItemIndex:
         self.seed_place = np.concatenate([np.arange(len(r)) for r, _ in runs] or [np.zeros(0, int)])[order].astype(np.int64)
         flat = np.concatenate([*self.items, [0]])
         begin = np.cumsum(self.sizes) - self.sizes
-        self.keys = self.walk(flat, begin, begin + self.sizes, np.arange(len(split)))
+        self.keys = self.walk(flat, begin, begin, begin + self.sizes, np.arange(len(split)))
 
     def _runs(self, words: np.ndarray) -> np.ndarray:
         """A number for each three words in a row; 0 where one of them is in no item."""
@@ -75,14 +75,15 @@ class ItemIndex:
         base = len(self.word_ids) + 1
         return np.where((a > 0) & (b > 0) & (c > 0), (a * base + b) * base + c, 0)
 
-    def walk(self, words: np.ndarray, begin: np.ndarray, end: np.ndarray, item: np.ndarray) -> np.ndarray:
-        """Words emitted at the item's sampled steps by every walk over ``words[begin:end]``."""
-        place = np.repeat(begin[:, None], WALKS, 1)
-        keys, sampled = np.zeros((len(begin), WALKS, SAMPLED_STEPS), np.int64), self.sampled[item]
+    def walk(self, words: np.ndarray, start: np.ndarray, first: np.ndarray, end: np.ndarray, item: np.ndarray) -> np.ndarray:
+        """Words emitted at the item's sampled steps by every walk from ``start`` on; -1 outside ``words[first:end]``."""
+        place = np.repeat(start[:, None], WALKS, 1)
+        keys, sampled = np.zeros((len(start), WALKS, SAMPLED_STEPS), np.int64), self.sampled[item]
         for step in range(int(sampled.max(initial=-1)) + 1):
-            word = np.where((place >= 0) & (place < end[:, None]), words[np.clip(place, 0, len(words) - 1)], -1)
+            inside = (place >= first[:, None]) & (place < end[:, None])
+            word = np.where(inside, words[np.clip(place, 0, len(words) - 1)], -1)
             keys = np.where(sampled == step, word[:, :, None], keys)
-            place = place + ((word * self.factors[step]) >> 61 & 1)
+            place = place + (((word + 2) * self.factors[step]) >> 61 & 1)  # never 0 times a factor, which would not move
         return keys
 
     def candidates(self, words: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -102,12 +103,12 @@ class ItemIndex:
         shared = np.searchsorted(lines, line + spare, "right") - np.searchsorted(lines, line - spare, "left")
         enough = shared >= self.sizes[item] - (SEED_WORDS - 1) - SEED_WORDS * spare
         windows = np.unique(np.stack([start[enough], item[enough]]), axis=1)
-        found = []
+        found, firsts = [], np.concatenate([[0], ends[:-1] + SEED_WORDS])
         for part in range(0, windows.shape[1], 4096):
             start, item = windows[:, part:part + 4096]
             middle = np.clip(start + self.sizes[item] // 2, 0, len(words) - 1)
-            end = ends[np.searchsorted(ends, middle, "right").clip(max=len(ends) - 1)]
-            found.append((self.walk(words, start, end, item) == self.keys[item]).all(2).any(1))
+            text = np.searchsorted(ends, middle, "right").clip(max=len(ends) - 1)
+            found.append((self.walk(words, start, firsts[text], ends[text], item) == self.keys[item]).all(2).any(1))
         return windows[:, np.concatenate(found)] if found else windows
 
 

@@ -112,6 +112,18 @@ def test_leaks_equal_a_full_search(spark):
     assert decontaminate.find_items(documents(spark, []), table).collect() == []
 
 
+def test_leaks_are_found_whose_first_words_are_replaced_or_missing():
+    rng = random.Random(6)
+    items = [(i, " ".join(rng.choices([f"w{n}" for n in range(3000)], k=size))) for i, size in enumerate([6, 10, 20, 39, 60] * 20)]
+    index = decontaminate.ItemIndex(items)
+    changes = [lambda w: ["before", "other", *w[1:]], lambda w: ["before", w[0], "other", *w[2:]], lambda w: ["before", *w[1:]], lambda w: w[1:]]
+    for change in changes:  # the new words stand in no item
+        texts = [" ".join([*change(text.split()), "and", "more"]) for _, text in items]
+        for order in (texts, texts[::-1]):
+            found = {(order[text], item) for text, item, *_ in decontaminate.matches(index, order)}
+            assert found == {(text, item) for item, text in enumerate(texts)}
+
+
 def test_pipeline_stages_keep_the_columns_and_most_documents(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
     docs = spark.read.parquet(f"{tables}/documents.parquet")
