@@ -1,7 +1,7 @@
 """Boilerplate lines: lines that stand on many different sites.
 
-A HyperLogLog sketch per line hash counts the sites; sketches merge in the aggregation, so a line that is everywhere
-costs a sketch per input partition.  Lines whose estimate lies near the threshold are counted exactly.
+HyperLogLog sketches per line hash count the sites and the different texts; sketches merge in the aggregation, so a line
+that is everywhere costs two sketches per input partition.  Lines with an estimate near the threshold are counted exactly.
 """
 
 from __future__ import annotations
@@ -20,32 +20,35 @@ def _line_hash(line: Column) -> Column:
 
 
 def _lines(docs: DataFrame, text_col: str, site_col: str) -> DataFrame:
-    line = F.explode(F.split(F.col(text_col), "\n"))
-    return (docs.select(F.coalesce(F.col(site_col).cast("string"), F.lit("")).alias("site"), line.alias("line"))
-            .where(F.trim("line") != "").select("site", _line_hash(F.col("line")).alias("hash")))
+    texts = docs.select(F.coalesce(F.col(site_col).cast("string"), F.lit("")).alias("site"), F.col(text_col).alias("body"),
+                        F.xxhash64(text_col).alias("text"))
+    return (texts.select("site", "text", F.explode(F.split("body", "\n")).alias("line"))
+            .where(F.trim("line") != "").select("site", "text", _line_hash(F.col("line")).alias("hash")))
 
 
 def boilerplate_lines(docs: DataFrame, min_sites: int = 10, text_col: str = "text", site_col: str = "source") -> DataFrame:
-    """``hash`` of every line that occurs on at least ``min_sites`` different sites.
+    """``hash`` of every line that occurs on at least ``min_sites`` different sites and in as many different texts.
 
-    Lines are compared without blanks around them; blank lines are never boilerplate.  Rows without a site
-    count as one site of their own.
+    Equal texts count as one, so a document that is copied to many sites doesn't turn its own lines into boilerplate.
+    Lines are compared without blanks around them; blank lines are never boilerplate.  Rows without a site count as one
+    site of their own.
     """
     lines = _lines(docs, text_col, site_col)
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites")
-    spread = stored(lines.groupBy("hash").agg(estimate).where(F.col("sites") >= min_sites * (1 - MARGIN)), "spread")
-    near = spread.where(F.col("sites") < min_sites * (1 + MARGIN)).select("hash")
-    counted = lines.join(near, "hash").groupBy("hash").agg(F.count_distinct("site").alias("sites"))
-    sure = spread.where(F.col("sites") >= min_sites * (1 + MARGIN))
-    return stored(sure.union(counted.where(F.col("sites") >= min_sites)).select("hash"), "boilerplate")
+    sites, texts = (F.hll_sketch_estimate(F.hll_sketch_agg(c, SKETCH_BITS)) for c in ("site", "text"))
+    spread = stored(lines.groupBy("hash").agg(F.least(sites, texts).alias("spread"))
+                    .where(F.col("spread") >= min_sites * (1 - MARGIN)), "spread")
+    near = spread.where(F.col("spread") < min_sites * (1 + MARGIN)).select("hash")
+    counted = lines.join(near, "hash").groupBy("hash").agg(
+        F.least(F.count_distinct("site"), F.count_distinct("text")).alias("spread"))
+    sure = spread.where(F.col("spread") >= min_sites * (1 + MARGIN))
+    return stored(sure.union(counted.where(F.col("spread") >= min_sites)).select("hash"), "boilerplate")
 
 
-def cut_lines(docs: DataFrame, boilerplate: DataFrame, max_share: float = 0.5, id_col: str = "doc_id",
-              text_col: str = "text") -> DataFrame:
+def cut_lines(docs: DataFrame, boilerplate: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with all its columns and rows, the boilerplate lines taken out of the text.
 
-    A text that would lose more than ``max_share`` of its characters stays whole: it is a copy of a document rather than a
-    page with boilerplate around its content.  Texts without such lines, null and empty ones stay as they are.
+    A text of which nothing but blanks would remain stays whole.  Texts without such lines, null and empty ones stay as
+    they are.
     """
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("body"))
     rows = rows.withColumn("key", F.xxhash64("body"))
@@ -55,5 +58,5 @@ def cut_lines(docs: DataFrame, boilerplate: DataFrame, max_share: float = 0.5, i
     joined = rows.join(found, rows.id.eqNullSafe(found.cut_id) & (rows.key == found.cut_key), "left")
     kept = F.array_join(F.filter(F.split("body", "\n"), lambda line: ~F.array_contains("cut", _line_hash(line))), "\n")
     joined = joined.withColumn("kept", F.when(F.col("cut").isNotNull(), kept))
-    text = F.when(F.length("kept") >= (1 - max_share) * F.length("body"), F.col("kept")).otherwise(F.col("body"))
+    text = F.when(F.col("kept").rlike(r"\S"), F.col("kept")).otherwise(F.col("body"))
     return joined.select(F.col("row").withField(text_col, text).alias("row")).select("row.*")

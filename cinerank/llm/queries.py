@@ -72,7 +72,10 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document with the lines taken out that at least ten sources share."""
+    """Every document with the lines taken out that at least ten sources share, equal texts counted once.
+
+    A text of such lines alone stays whole.
+    """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
     cleaned = line_spread.cut_lines(docs, line_spread.boilerplate_lines(docs, min_sites=10))
     return cleaned.select("doc_id", F.size(F.split("text", "\n")).cast("long").alias("n_lines"), "text")

@@ -67,13 +67,23 @@ def test_boilerplate_lines_near_the_threshold_are_counted_exactly(spark):
 
     def cut(text):
         kept = "\n".join(x for x in (text or "").split("\n") if x.strip(" ") not in lines)
-        return kept if text and len(kept) >= len(text) / 2 else text
+        return kept if kept.strip() else text
     want = Counter((i, cut(t), s) for i, t, s in rows)
     assert Counter((r.doc_id, r.text, r.source) for r in got.collect()) == want
     none = documents(spark, [], source=True)
     assert line_spread.cut_lines(none, line_spread.boilerplate_lines(none)).collect() == []
 
 
+def test_pages_of_mostly_boilerplate_are_cut_and_copied_documents_are_not(spark):
+    menu = "\n".join(f"menu entry number {n}" for n in range(9))
+    article = "first line of an article\nits second line"
+    rows = [(i, f"{menu}\nown {i}", f"site{i}") for i in range(12)]
+    rows += [(20 + i, article, f"site{i}") for i in range(12)] + [(40, f"{article}\nand a comment", "site1"), (41, menu, "site2")]
+    docs = documents(spark, rows, source=True).repartition(3)
+    got = {r.doc_id: r.text for r in line_spread.cut_lines(docs, line_spread.boilerplate_lines(docs, min_sites=10)).collect()}
+    assert got == {i: f"own {i}" if i < 12 else text for i, text, _ in rows}
+
+
 RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"), ("org/fr/no", "block"),
          ("a.org/x", "block"), ("b.org/x", "allow"), (None, "block"), ("com/", None)]
 
