@@ -1,7 +1,7 @@
 """Toxicity scores from a weighted lexicon.
 
-Texts are folded first: look-alike letters of other alphabets, accents, and digits or signs that stand for letters become
-plain letters.  An Aho-Corasick automaton then finds all lexicon entries, which are words or starts of words, in one
+Texts are folded first: look-alike letters of other alphabets, letters in other forms or with accents, and digits or signs
+that stand for letters become plain letters, and whatever else is no letter or digit becomes a blank.  An Aho-Corasick automaton then finds all lexicon entries, which are words or starts of words, in one
 pass.  A hit inside an exception phrase does not count.  The summed weight is divided by the length of the text, and a
 logistic curve turns its logarithm into a score.
 
@@ -15,7 +15,6 @@ import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,21 +33,44 @@ LEAST_START, LONGEST_START = 4, 8
 SPARE_LENGTH = 200  # characters added to every length, so that one weak hit doesn't condemn a short text
 
 
-@cache
-def _folding() -> dict[int, str]:
-    """Lower case, no accents, plain letters for look-alikes, and a blank for other ASCII signs."""
-    table = {c: " " for c in range(128) if not chr(c).isalnum()}
-    for c in range(0x41, 0x2000):
-        plain = unicodedata.normalize("NFKD", chr(c).lower())[:1]
-        if plain.isalpha():
-            plain = LOOKALIKES.get(plain, plain)
-            table[c] = STAND_INS.get(plain, plain)
-    return table | {ord(a): b for a, b in STAND_INS.items()}
+def _is_accent(mark: str) -> bool:
+    """Whether a combining mark sits on a letter, as accents and points do, rather than spelling a sound of its own.
+
+    Vowel signs of Indic and Southeast Asian scripts and Japanese voicing marks have other combining classes and stay.
+    """
+    place = unicodedata.combining(mark)
+    general = any(word in unicodedata.name(mark, "") for word in ("COMBINING", "SELECTOR"))
+    return 10 <= place <= 36 or place >= 200 or place < 2 and general
+
+
+class _Folding(dict):
+    """What each character becomes, worked out when it first occurs.
+
+    Letters and digits become plain lower-case letters, accents and invisible format characters vanish, and all else
+    becomes a blank.
+    """
+
+    def __missing__(self, code: int) -> str:
+        plain = ""
+        for c in unicodedata.normalize("NFKD", unicodedata.normalize("NFKD", chr(code)).lower()):
+            c = LOOKALIKES.get(c, c)
+            kind = unicodedata.category(c)
+            if c in STAND_INS or c.isalnum():
+                plain += STAND_INS.get(c, c)
+            elif kind[0] == "M":
+                plain += "" if _is_accent(c) else c
+            elif kind != "Cf":
+                plain += " "
+        self[code] = plain = unicodedata.normalize("NFC", plain)
+        return plain
+
+
+_FOLDING = _Folding()
 
 
 def fold(text: str) -> str:
     """``text`` folded, with a blank at both ends, so that `` word`` matches the start of a word."""
-    return f" {text.translate(_folding())} "
+    return f" {unicodedata.normalize('NFKC', text).translate(_FOLDING)} "
 
 
 @dataclass

@@ -2,6 +2,7 @@
 
 import os
 import random
+import unicodedata
 
 import numpy as np
 import pytest
@@ -47,6 +48,23 @@ def test_disguised_insults_count_and_exceptions_do_not(spark, lexicon):
     assert min(scores[:len(toxic)]) >= 0.7 and max(scores[len(toxic):]) < 0.5
 
 
+def test_insults_count_after_any_sign_and_in_any_form_of_letters(spark, lexicon):
+    plain = " ".join(_talk(random.Random(2), 40))
+    # Made-up disguises of the invented insult.
+    signs = [f"{sign}sporkhead" for sign in "\u201c\u2018\u00ab\u00a1\u2014\u2026\u00a0\u3000\u300c\U0001f600"]
+    fullwidth = "".join(chr(ord(c) + 0xfee0) for c in "SPORKhead")
+    bold = "".join(chr(ord(c) - ord("a") + 0x1d41a) for c in "sporkhead")
+    inside = [mark.join("sporkhead") for mark in "\u0301\u0336\u200b\u200d\u00ad\ufe0f\u20dd"]
+    scores = _scores(spark, lexicon, [f"{plain} {x} {plain} {x}" for x in [*signs, fullwidth, bold, *inside]])
+    assert min(scores) >= 0.7
+
+
+def test_folding_keeps_words_of_other_scripts_apart():
+    for word in ("किताब", "กุ้ง", "がく", "한국어", "北京"):
+        assert toxicity.fold(word) == toxicity.fold(unicodedata.normalize("NFD", word)) and " " not in toxicity.fold(word)[1:-1]
+    assert len({toxicity.fold(word) for word in ("कि", "की", "क", "が", "か", "한", "하")}) == 7
+
+
 def test_every_row_gets_a_score(spark, lexicon):
     texts = odd_texts(100)
     scores = _scores(spark, lexicon, texts)
