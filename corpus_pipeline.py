@@ -15,15 +15,29 @@ from cinerank.llm.queries import tokenizer_file
 from cinerank.sources.tables import read_table
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` but for the rows whose ``doc_id`` is in ``ids``; rows without an id stay."""
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+KEY = "row_key"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` stored with a key for each row, as ids may be missing or repeat."""
+    return stored(docs.withColumn(KEY, F.monotonically_increasing_id()), "keyed")
+
+
+def _by_key(keyed: DataFrame) -> DataFrame:
+    """The texts with the row's key as their ``doc_id``, for operators whose results then name single rows."""
+    return keyed.select(F.col(KEY).alias("doc_id"), "text")
+
+
+def _without(keyed: DataFrame, found: DataFrame) -> DataFrame:
+    """The documents but for the rows whose key is a ``doc_id`` of ``found``."""
+    return keyed.join(found.select(F.col("doc_id").alias(KEY)).distinct(), KEY, "left_anti").drop(KEY)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents with a toxicity score of 0.7 or more."""
     lexicon = toxicity.learn_lexicon(docs, read_table(spark, tables_dir, "labels"))
-    return _without(docs, toxicity.score_documents(docs, lexicon).where("score >= 0.7"))
+    keyed = _keyed(docs)
+    return _without(keyed, toxicity.score_documents(_by_key(keyed), lexicon).where("score >= 0.7"))
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -33,14 +47,19 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    near = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
-    return _without(docs, near.where("doc_id <> component_id"))
+    """Keep one document of each group of near duplicates: the one with the smallest id, or any if none has an id."""
+    keyed = _keyed(docs)
+    near = simhash.near_duplicates(_by_key(keyed), shingle_words=3, max_bits=2).select(F.col("doc_id").alias(KEY), "component_id")
+    members = stored(near.join(keyed.select(KEY, "doc_id"), KEY), "members")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", KEY))[KEY]
+    kept = members.groupBy("component_id").agg(first.alias(KEY))
+    return _without(keyed, members.join(kept, KEY, "left_anti").select(F.col(KEY).alias("doc_id")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that hold a benchmark item."""
-    return _without(docs, decontaminate.find_items(docs, read_table(spark, tables_dir, "benchmark")))
+    keyed = _keyed(docs)
+    return _without(keyed, decontaminate.find_items(_by_key(keyed), read_table(spark, tables_dir, "benchmark")))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -153,6 +153,21 @@ def test_pipeline_stages_keep_the_columns_and_most_documents(spark, data_root):
     assert corpus_pipeline.STAGES[-1][1](spark, docs, tables).count() == docs.count()
 
 
+def test_pipeline_stages_judge_rows_whose_ids_are_missing_or_repeat(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    item = spark.read.parquet(f"{tables}/benchmark.parquet").where("length(text) > 60").orderBy("item_id").first().text
+    rng = random.Random(7)
+    plain, copied, other = (" ".join(_talk(rng, 80)) for _ in range(3))
+
+    def left(stage, rows):
+        some = spark.createDataFrame([(i, text, "en", "made-up", len(text)) for i, text in rows], docs.schema)
+        return sorted(((r.doc_id, r.text) for r in stage(spark, some, tables).collect()), key=str)
+    assert left(corpus_pipeline.drop_benchmark_leaks, [(None, item), (5, item), (5, plain), (None, other)]) == [(5, plain), (None, other)]
+    rows = [(None, copied), (8, copied), (7, copied), (7, copied), (7, plain), (None, other), (None, other)]
+    assert left(corpus_pipeline.keep_one_of_near_duplicates, rows) == sorted([(7, copied), (7, plain), (None, other)], key=str)
+
+
 def test_pipeline_stages_take_odd_and_empty_tables(spark, data_root):
     tables = os.path.join(data_root, "odd")
     docs = spark.read.parquet(f"{tables}/documents.parquet")
