@@ -10,6 +10,9 @@
 ``toxicity``        weighted lexicon scores
 ``decontaminate``   benchmark items that leaked into documents
 ``url_rules``       allow and block rules for web addresses
+``periodic_runs``   stretches that repeat the same words over and over
+``personal_data``   personal identifiers, by their form and by the words around them
+``phrases``         frequent phrases and collocations
 ``queries``         jobs ``(spark, tables_dir) -> DataFrame`` over stored tables
 
 What holds for all of them: a null text counts as empty, a null id is carried along as it is, rows

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.llm import (byte_bpe, decontaminate, exact_dedup, line_spread, passages, simhash, token_counts, token_files,
+from cinerank.llm import (byte_bpe, decontaminate, exact_dedup, line_spread, passages, periodic_runs, personal_data, phrases, simhash, token_counts, token_files,
                           toxicity, url_rules)
 from cinerank.llm.common import stored
 from cinerank.sources.tables import read_table
@@ -114,3 +114,46 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Places in documents that hold a benchmark item, whole or slightly changed."""
     return decontaminate.find_items(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2000 strongest phrases of two to five words among those that occur at least 100 times."""
+    frequent = phrases.frequent_phrases(read_table(spark, tables_dir, "documents"), support=100)
+    return phrases.collocations(frequent, top=2000).withColumnRenamed("group", "lang")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Where documents repeat themselves: the number of runs, the longest one, and digests of all runs and of what is left.
+
+    Columns: doc_id, n_runs, start, length, period, exponent_milli (length in thousandths of the period), runs_sha256,
+    collapsed_sha256.
+    """
+    found = periodic_runs.collapse_runs(docs).withColumns({
+        "longest": F.expr("array_max(transform(runs, r -> struct(r.length, -r.start as start, -r.period as period)))"),
+        "lines": F.expr("transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n'))")})
+    length, period = F.col("longest.length"), -F.col("longest.period")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), length.alias("length"),
+        period.alias("period"), F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join("lines", ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def identifier_digests(docs: DataFrame) -> DataFrame:
+    """Personal identifiers of each document: counts and a digest of those of known form, and all places found.
+
+    Columns: doc_id, n_email, n_ip, n_card, n_phone, base_sha256, spans (``kind:start:end``, joined by commas).
+    """
+    found = personal_data.find_personal_data(docs).withColumn("base", F.filter("spans", lambda s: s["by_form"]))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, personal_data.FORMS), F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``identifier_digests`` of the stored documents."""
+    return identifier_digests(read_table(spark, tables_dir, "documents"))
