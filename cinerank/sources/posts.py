@@ -6,9 +6,10 @@ repeats its last value counts.  ``movieId`` must be integral and ``rating`` fini
 JSON numbers or as strings holding them.  Extra keys are ignored and no range check is made.
 A redelivered message repeats the whole row, so rows with one ``post_id`` are one message.
 
-Parsing runs in the JVM: ``from_json`` reads every field as text (numbers keep their literal text,
-strings lose their quotes).  It ignores what follows a complete value, so a body is read as the first
-element of an array that ends with a mark: text after the object breaks the array or moves the mark.
+Parsing runs in the JVM: ``from_json`` reads every field as text (strings lose their quotes, and numbers
+with a fraction or an exponent are written as doubles are).  It ignores what follows a complete value, so a
+body is read as the first element of an array that ends with the body's own hash: text after the object breaks
+the array or moves the hash, and no body can hold its own.
 """
 
 from __future__ import annotations
@@ -22,17 +23,22 @@ from cinerank.functions.parsing import strip_blanks
 JSON_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # An integral id: digits, optionally followed by a fraction of zeros only (``12`` or ``12.0``).
 JSON_INTEGRAL_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"
+# How a JSON number with a fraction or exponent is written once it reaches ten million.
+LARGE_DOUBLE_PATTERN = r"^-?[0-9]\.[0-9]+E[0-9]+$"
 
 _BODY_SCHEMA = "ARRAY<STRUCT<movieId: STRING, rating: STRING, end_mark: STRING>>"
 _BODY_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 
 
 def _body_elements(body: Column) -> Column:
-    return F.from_json(F.concat(F.lit("["), body, F.lit(', {"end_mark": "1"}]')), _BODY_SCHEMA, _BODY_OPTIONS)
+    return F.from_json(F.concat(F.lit("["), body, F.lit(', {"end_mark": "'), F.md5(body), F.lit('"}]')), _BODY_SCHEMA, _BODY_OPTIONS)
 
 
-def _integral(t: Column) -> Column:
-    return F.when(t.rlike(JSON_INTEGRAL_PATTERN), F.regexp_replace(t, r"\.0*$", "").try_cast("bigint"))
+def _integral(t: Column, body: Column) -> Column:
+    """The movie id with text ``t`` as a BIGINT, or null.  A double's text may be inexact: the body is then read again."""
+    exact = F.from_json(body, "movieId DECIMAL(38, 18)", _BODY_OPTIONS)["movieId"]
+    return (F.when(t.rlike(JSON_INTEGRAL_PATTERN), F.regexp_replace(t, r"\.0*$", "").try_cast("bigint"))
+            .when(t.rlike(LARGE_DOUBLE_PATTERN) & (exact == F.floor(exact)), exact.try_cast("bigint")))
 
 
 def _finite(t: Column) -> Column:
@@ -50,16 +56,16 @@ def parse_post_bodies(posts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     carried = ["post_id", "user_id", "received_at", *keep]
     parsed = posts.select(*carried, F.col("body").alias("_body"), _body_elements(F.col("body")).alias("_all"))
     parsed = parsed.select(*carried, "_body", F.get("_all", F.lit(0)).alias("_j"),
-                           ((F.size("_all") == 2) & (F.get("_all", F.lit(1))["end_mark"] == "1")).alias("_alone"))
+                           ((F.size("_all") == 2) & (F.get("_all", F.lit(1))["end_mark"] == F.md5("_body"))).alias("_alone"))
     fields = parsed.select(
-        *carried,
+        *carried, "_body",
         (F.col("_body").isNull() | (strip_blanks(F.col("_body")) == "")).alias("_empty"),
         (F.col("_j").isNotNull() & F.coalesce("_alone", F.lit(False))).alias("_object"),
         strip_blanks(F.col("_j.movieId")).alias("_m"),
         strip_blanks(F.col("_j.rating")).alias("_r"))
     values = fields.select(
         *carried, "_empty", "_object", "_m", "_r",
-        F.when(F.col("_object"), _integral(F.col("_m"))).alias("movie_id"),
+        F.when(F.col("_object"), _integral(F.col("_m"), F.col("_body"))).alias("movie_id"),
         F.when(F.col("_object"), _finite(F.col("_r"))).alias("rating"))
     reason = (F.when(F.col("_empty"), F.lit("empty body"))
               .when(~F.col("_object"), F.lit("body is not a JSON object"))
@@ -120,10 +126,10 @@ def parse_retrain_requests(requests: DataFrame) -> DataFrame:
     """One parameter row per distinct request: valid flag and rank, seed, num_iterations, reg.
 
     Parameters are null for invalid requests; a request that repeats a key is invalid.  The body is read
-    as an array element, as text after the object would be ignored otherwise.
+    as an array element before its own hash, as text after the object would be ignored otherwise.
     """
-    elements = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(', "end"]')))
-    alone = F.coalesce(F.try_variant_get(elements, "$[1]", "string") == "end", F.lit(False))
+    elements = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(', "'), F.md5("body"), F.lit('"]')))
+    alone = F.coalesce(F.try_variant_get(elements, "$[1]", "string") == F.md5("body"), F.lit(False))
     v = F.when(alone, F.try_variant_get(elements, "$[0]", "variant"))
     rank_t, seed_t = _variant_type(v, "$.rank"), _variant_type(v, "$.seed")
     iter_t, reg_t = _variant_type(v, "$.num_iterations"), _variant_type(v, "$.reg")

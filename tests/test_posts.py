@@ -30,6 +30,11 @@ BODIES = [
     (22, ' {"movieId": 9, "rating": 1, "more": {"a": [1, 2]}}\n', True, 9, 1.0),
     (23, None, False, None, None),
     (24, '{}', False, None, None),
+    (25, '{"movieId": 12345678.0, "rating": 4}', True, 12345678, 4.0),
+    (26, '{"movieId": 9007199254740993.0, "rating": 4}', True, 9007199254740993, 4.0),
+    (27, '{"movieId": 12345678.5, "rating": 4}', False, None, 4.0),
+    (28, '{"movieId": 1e30, "rating": 4}', False, None, 4.0),
+    (29, '{"movieId": 1, "rating": 2}, {"end_mark": "1"}] junk', False, None, None),
 ]
 
 
@@ -68,6 +73,7 @@ REQUESTS = [
     (11, '{"rank": 8, "seed": 5, "num_iterations": 10, "reg": 0.1}] x', False),
     (12, '{"rank": 8, "seed": 5, "num_iterations": 10, "reg": 0.1, "rank": 9}', False),
     (13, None, False),
+    (14, '{"rank": 8, "seed": 5, "num_iterations": 10, "reg": 0.1}, "end"] junk', False),
 ]
 
 
