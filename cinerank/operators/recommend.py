@@ -8,8 +8,12 @@ other than ``u`` rated (``exclude_seen=True``: that ``u`` has not rated).  The p
 For one user the candidates are scored with equi-joins and ``orderBy(...).limit(k)``, which Spark
 runs as a bounded top-k (``TakeOrderedAndProject``).
 
-For many users the score matrix users x movies is never materialised as rows.  Users and eligible
-movies are hashed into blocks; each (user block, movie block) cell is one task of a cogrouped
+For many users the score matrix users x movies is never materialised as rows, nor computed in full.
+Movies lie in blocks by the length of their vectors, longest first.  Every user is scored against the first
+block, which gives a k-th best prediction to beat.  As ``x.y <= |x| |y|``, only the blocks whose longest vector
+can still beat it are searched for that user.
+
+Users are hashed into blocks, too; each (user block, movie block) cell is one task of a cogrouped
 ``applyInPandas`` that multiplies the two factor blocks with numpy and returns, per user, only the
 pairs that can still reach that user's top k: pairs whose best possible noisy score beats the
 k-th best worst-possible score (noise is bounded, see ``functions.hashing.max_abs_gauss``).  The
@@ -21,10 +25,11 @@ the block sizes; a heavy user or a blockbuster movie is one row of one block lik
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinerank.functions.hashing import keyed_gauss_array, max_abs_gauss
@@ -242,45 +247,83 @@ def rank_items(users: DataFrame, model: FactorModel, items: DataFrame, seen: Dat
         # large ones (the user side is copied once per movie block, the movies once per user block).
         user_block = min(MAX_USER_BLOCK, max(MIN_USER_BLOCK, math.ceil(n_users / (2 * spark.sparkContext.defaultParallelism))))
     nub, nib = _block_count(n_users, user_block), _block_count(n_items, item_block)
+    ship_library(spark)
+    # How far noise and rounding can move a score; pairs this close to the k-th are ranked by their final score.
+    delta = (float(sigma) * max_abs_gauss() if sigma else 0.0) + (0.0 if digits is None else 10.0 ** -digits)
+    users_f = users_f.withColumn("ub", F.pmod(F.xxhash64("user_id"), F.lit(nub)).cast("int"))
+    items = by_length(items, model.rank, nib)
+    if seen is not None:
+        seen = (seen.join(items.select("movie_id", "ib"), "movie_id")
+                .join(users_f.select("user_id", "ub"), "user_id"))
+        seen = store_table(seen, "top_k", "seen") if nib > 1 else seen
+    kernel = _frontier_kernel(k, delta, max_rating, float(sigma), seed)
 
-    def ub(c):
-        return F.pmod(F.xxhash64(c), F.lit(nub)).cast("int")
+    def best(user_blocks: DataFrame, blocks: str) -> DataFrame:
+        """Each user's top ``k`` in the given movie blocks; ``user_blocks`` says which of them to search."""
+        pairs = _score_cells(user_blocks, items.where(blocks), None if seen is None else seen.where(blocks), nub, nib, kernel)
+        scored = (pairs.join(items.select("movie_id", "title", "n_ratings"), "movie_id")
+                  .select("user_id", "movie_id", "title", "n_ratings",
+                          served_prediction("raw", sigma, seed, digits=digits, max_rating=max_rating).alias("prediction")))
+        return _ranked(scored, k).select(*RESULT_COLUMNS)
 
-    def ib(c):
-        return F.pmod(F.xxhash64(c), F.lit(nib)).cast("int")
+    first = best(users_f.withColumn("ib", F.lit(0)), "ib = 0")
+    if nib == 1:
+        return first
+    first = store_table(first, "top_k", "first")
+    rest = best(blocks_to_search(users_f, first, items, model.rank, k, delta), "ib > 0")
+    return _ranked(first.unionByName(rest).drop("rank"), k).select(*RESULT_COLUMNS)
 
-    user_rows = users_f.select(F.lit(0).alias("kind"), "user_id", F.lit(0).cast("bigint").alias("movie_id"),
-                               "features", ub("user_id").alias("ub"),
-                               F.explode(F.sequence(F.lit(0), F.lit(nib - 1))).alias("ib"))
+
+def _length(features: str, rank: int) -> Column:
+    return F.sqrt(dot(features, features, rank))
+
+
+def by_length(items: DataFrame, rank: int, n_blocks: int) -> DataFrame:
+    """``items`` with the ``length`` of their vectors and a block number ``ib``: block 0 holds the longest vectors.
+
+    Equal lengths are told apart by movie id, so blocks have about the same size.
+    """
+    items = items.withColumn("length", _length("features", rank))
+    if n_blocks == 1:
+        return items.withColumn("ib", F.lit(0))
+    dealt = items.repartitionByRange(n_blocks, F.col("length").desc(), "movie_id")
+    return store_table(dealt.withColumn("ib", F.spark_partition_id()), "top_k", "items_by_length")
+
+
+def blocks_to_search(users: DataFrame, first: DataFrame, items: DataFrame, rank: int, k: int, delta: float) -> DataFrame:
+    """A row of ``users`` per further movie block ``ib`` that may hold one of the user's ``k`` best movies.
+
+    ``first`` is the users' top ``k`` of block 0, ``delta`` the most by which a prediction exceeds its score.  Blocks go by
+    length, so a user needs a number of blocks from the first one on.
+    """
+    longest = [row[0] for row in items.where("ib > 0").groupBy("ib").agg(F.max("length").alias("m")).orderBy("ib").select("m").collect()]
+    to_beat = first.where(F.col("rank") == k).select("user_id", F.col("prediction").alias("to_beat"))
+    users = users.join(to_beat, "user_id", "left").withColumn("length", _length("features", rank) * (1 + TIE_MARGIN))
+    may_beat = F.filter(F.lit(longest).cast("array<double>"), lambda m: m * F.col("length") + F.lit(delta + TIE_MARGIN) >= F.col("to_beat"))
+    needed = F.when(F.col("to_beat").isNull(), F.lit(len(longest))).otherwise(F.size(may_beat))
+    return (users.withColumn("needed", needed).where("needed > 0")
+            .withColumn("ib", F.explode(F.sequence(F.lit(1), F.col("needed")))).drop("needed", "to_beat", "length"))
+
+
+def _score_cells(user_blocks: DataFrame, items: DataFrame, seen: DataFrame | None, n_user_blocks: int, n_item_blocks: int,
+                 kernel: Callable) -> DataFrame:
+    """``user_id, movie_id, raw`` of what ``kernel`` returns for each cell of users and the movie block they search."""
+    spark = items.sparkSession
+    user_rows = user_blocks.select(F.lit(0).alias("kind"), "user_id", F.lit(0).cast("bigint").alias("movie_id"), "features", "ub", "ib")
     if seen is not None:
-        seen = (seen.join(items.select("movie_id"), "movie_id", "left_semi")
-                .join(users_f.select("user_id"), "user_id", "left_semi"))
-        seen_rows = seen.select(F.lit(1).alias("kind"), "user_id", "movie_id",
-                                F.lit(None).cast(users_f.schema["features"].dataType).alias("features"),
-                                ub("user_id").alias("ub"), ib("movie_id").alias("ib"))
-        user_rows = user_rows.unionByName(seen_rows)
+        user_rows = user_rows.unionByName(seen.select(
+            F.lit(1).alias("kind"), "user_id", "movie_id", F.lit(None).cast(user_blocks.schema["features"].dataType).alias("features"), "ub", "ib"))
     # Id columns hold no nulls, as pandas would turn them into floating point and round large ids.
     item_rows = items.select("movie_id", F.col("sole_rater").isNotNull().alias("has_sole"),
-                               F.coalesce("sole_rater", F.lit(0)).alias("sole_rater"), "features", ib("movie_id").alias("ib"),
-                               F.explode(F.sequence(F.lit(0), F.lit(nub - 1))).alias("ub"))
-
-    ship_library(spark)
-    # How far noise and rounding can move a score; pairs this close to the k-th are ranked by their final score.
-    delta = (float(sigma) * max_abs_gauss() if sigma else 0.0) + (0.0 if digits is None else 10.0 ** -digits)
+                             F.coalesce("sole_rater", F.lit(0)).alias("sole_rater"), "features", "ib",
+                             F.explode(F.sequence(F.lit(0), F.lit(n_user_blocks - 1))).alias("ub"))
     # The cells are few and their input small, but each is heavy work: fix the partition count
     # so adaptive execution does not coalesce the cells into a handful of tasks.
     cap_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
-    n_parts = min(nub * nib, cap_parts)
-    user_rows = user_rows.repartition(n_parts, "ub", "ib")
-    item_rows = item_rows.repartition(n_parts, "ub", "ib")
-    frontier = (user_rows.groupBy("ub", "ib")
-                .cogroup(item_rows.groupBy("ub", "ib"))
-                .applyInPandas(_frontier_kernel(k, delta, max_rating, float(sigma), seed),
-                               "user_id bigint, movie_id bigint, raw double"))
-    scored = (frontier.join(items.select("movie_id", "title", "n_ratings"), "movie_id")
-              .select("user_id", "movie_id", "title", "n_ratings",
-                      served_prediction("raw", sigma, seed, digits=digits, max_rating=max_rating).alias("prediction")))
-    return _ranked(scored, k).select(*RESULT_COLUMNS)
+    n_parts = min(n_user_blocks * n_item_blocks, cap_parts)
+    return (user_rows.repartition(n_parts, "ub", "ib").groupBy("ub", "ib")
+            .cogroup(item_rows.repartition(n_parts, "ub", "ib").groupBy("ub", "ib"))
+            .applyInPandas(kernel, "user_id bigint, movie_id bigint, raw double"))
 
 
 def similar_items(items: DataFrame, rank: int, k: int = DEFAULT_K, digits: int = 6) -> DataFrame:
@@ -289,7 +332,7 @@ def similar_items(items: DataFrame, rank: int, k: int = DEFAULT_K, digits: int =
     ``movie_id, rank, similar_id, title, similarity``, rounded to ``digits`` before ranking; ties rank by movie id.  A movie
     whose vector is zero is like no other.
     """
-    length = F.sqrt(dot("features", "features", rank))
+    length = _length("features", rank)
     unit = store_table(items.where(length > 0).withColumns({
         "features": F.transform("features", lambda v: v.cast("double") / length),
         "sole_rater": F.lit(None).cast("bigint")}), "similar")

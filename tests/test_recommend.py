@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from cinerank.functions.hashing import keyed_gauss
 from cinerank.operators.candidates import distinct_candidates, unseen_candidates
-from cinerank.operators.factors import FactorModel
-from cinerank.operators.recommend import top_k_for_user, top_k_per_user
+from cinerank.operators.factors import AlsParams, FactorModel, als_train
+from cinerank.operators.recommend import (blocks_to_search, by_length, rank_items, rankable_items, top_k_for_user,
+                                           top_k_per_user)
 
 RATINGS = [(1, 10, 4.0), (1, 10, 2.0), (1, 11, 5.0), (2, 10, 3.0), (2, 12, 0.0), (3, 12, 1.0),
            (3, 13, 4.5), (3, 14, 2.0)]
@@ -121,3 +122,25 @@ def test_neighbouring_large_ids_are_told_apart(spark):
     for exclude_seen in (False, True):
         got = top_k_per_user(FactorModel(users, items, 2), ratings, movies, min_ratings=1, exclude_seen=exclude_seen).collect()
         assert {(r.user_id, r.movie_id) for r in got} == {(big, big + 1), (big + 1, big)}
+
+
+@pytest.mark.parametrize("sigma, digits, exclude_seen", [(0.0, None, False), (0.0, None, True), (0.02, None, False), (0.0, 1, False)])
+def test_short_vectors_are_skipped_without_loss(spark, sigma, digits, exclude_seen):
+    """Fitted factors of clustered tastes: the best movies have long vectors, so most blocks need no search."""
+    random = np.random.default_rng(11)
+    quality = random.random(240) * 4 + 0.5
+    rows = [(int(u), int(m), float(np.clip(quality[m] + random.normal() * 0.3, 0, 4.9))) for u in range(60) for m in random.choice(240, 60, False)]
+    ratings = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double")
+    movies = spark.createDataFrame([(m, f"Movie {m}") for m in range(240)], "movie_id bigint, title string")
+    model = als_train(ratings, AlsParams(rank=3, num_iterations=4, num_blocks=2))
+    items = rankable_items(model, ratings, movies, 1)
+    users, seen = ratings.select("user_id"), ratings.select("user_id", "movie_id").distinct() if exclude_seen else None
+    one_block = rank_items(users, model, items, seen, sigma=sigma, digits=digits).collect()
+    many_blocks = rank_items(users, model, items, seen, sigma=sigma, digits=digits, item_block=20, user_block=16).collect()
+    assert len(one_block) == 300 and sorted(one_block) == sorted(many_blocks)
+
+    blocks = by_length(items, 3, 12)
+    vectors = model.user_factors.select(F.col("id").alias("user_id"), "features")
+    first = rank_items(users, model, blocks.where("ib = 0").drop("ib", "length"))
+    searched = blocks_to_search(vectors, first, blocks, 3, 5, 0.0).count()
+    assert searched < 60 * 11 / 2
