@@ -23,7 +23,8 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.session import ensure_checkpoint_dir, work_dir
+from cinerank.operators.hot_keys import join_hot_keys
+from cinerank.session import ensure_checkpoint_dir, store_table, work_dir
 from cinerank.sources.tables import usable_ratings
 
 INT_MAX = 2147483647
@@ -62,30 +63,37 @@ class FactorModel:
                 .unionByName(self.item_factors.select(F.lit("item").alias("side"), "id", "features")))
 
 
-def check_id_range(ratings: DataFrame) -> int:
-    """ALS indexes users and movies by 32-bit integers; fail clearly instead of overflowing.
+def dense_numbers(ids: DataFrame) -> DataFrame:
+    """``id, number`` for each different non-null id: its place, from 0, among all in ascending order.
 
-    Returns the number of rows, found in the same pass, which sizes the fit.
+    The ids are sorted in ranges; the number of ids in the ranges before is all that ranges need to know of each other.
     """
-    bounds = ratings.agg(F.min("user_id"), F.max("user_id"), F.min("movie_id"), F.max("movie_id"), F.count("*")).first()
-    for value in bounds[:4]:
-        if value is not None and not (0 <= value <= INT_MAX):
-            raise ValueError(f"id {value} is outside the 32-bit range ALS can index")
-    return bounds[4]
-
-
-def als_fit(ratings: DataFrame, params: AlsParams = AlsParams()):
-    """Fit ALS on rows with a rating (every row is one observation, repeats included).
+    column = ids.columns[0]
+    known = ids.select(F.col(column).alias("id")).where("id is not null").distinct()
+    ranges = int(ids.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = store_table(known.repartitionByRange(ranges, "id").sortWithinPartitions("id")
+                         .select("id", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("place")), "ids")
+    sizes = placed.groupBy("part").agg(F.count("*").alias("size"), F.min("place").alias("first")).orderBy("part").collect()
+    total, before = 0, []
+    for part, size, first in sizes:
+        before.append((part, total - first))
+        total += size
+    if total > INT_MAX:
+        raise ValueError(f"{total} different values of {column} are more than ALS can index")
+    shifts = ids.sparkSession.createDataFrame(before, "part int, shift bigint")
+    return placed.join(F.broadcast(shifts), "part").select("id", (F.col("place") + F.col("shift")).cast("int").alias("number"))
+
+
+def als_fit(ratings: DataFrame, params: AlsParams, n_rows: int):
+    """Fit ALS on ``n_rows`` rows ``user_id, movie_id, rating`` with 32-bit ids; every row is one observation.
 
     Returns the fitted Spark ``ALSModel``.
     """
     ensure_checkpoint_dir(ratings.sparkSession)
-    rows = usable_ratings(ratings).select("user_id", "movie_id", "rating")
-    n_rows = check_id_range(rows)
     blocks = params.num_blocks or max(10, -(-n_rows // RATINGS_PER_BLOCK))
     # ALS groups its rating blocks into as many tasks as the input has partitions; a single-file
     # input would build every block in one task.
-    rows = rows.repartition(blocks)
+    rows = ratings.repartition(blocks)
     als = ALS(rank=params.rank, maxIter=params.num_iterations, regParam=params.reg, seed=params.seed,
               implicitPrefs=False, nonnegative=False,
               numUserBlocks=blocks, numItemBlocks=blocks,
@@ -139,15 +147,28 @@ def load_model(spark, path: str, rank: int) -> FactorModel:
 
 
 def als_train(ratings: DataFrame, params: AlsParams = AlsParams(), path: str | None = None) -> FactorModel:
-    """Fit and persist: factor tables with BIGINT ids, written below ``path`` (a fresh folder
-    under the checkpoint root when not given)."""
-    fitted = als_fit(ratings, params)
-    model = FactorModel(
-        fitted.userFactors.select(F.col("id").cast("bigint").alias("id"), "features"),
-        fitted.itemFactors.select(F.col("id").cast("bigint").alias("id"), "features"),
-        params.rank)
-    target = path or work_dir(ratings.sparkSession, "models")
-    return save_model(model, target)
+    """Fit the rows with ids and a rating, repeats included, and write the factor tables below ``path``.
+
+    ``path`` defaults to a fresh folder under the checkpoint root.  Ids may be any 64-bit integers: ALS indexes by 32 bits, so
+    where a side has negative or larger ids, it is fit by their numbers in ascending order.
+    """
+    rows = usable_ratings(ratings).select("user_id", "movie_id", "rating").where("user_id is not null and movie_id is not null")
+    sides = ("user_id", "movie_id")
+    *bounds, n_rows = rows.agg(*[f(c) for c in sides for f in (F.min, F.max)], F.count("*")).first()
+    numbers = {}
+    for side, low, high in zip(sides, bounds[::2], bounds[1::2]):
+        if n_rows and not 0 <= low <= high <= INT_MAX:
+            numbers[side] = dense_numbers(rows.select(side))
+            rows = join_hot_keys(rows, numbers[side].withColumnRenamed("id", side), side).drop(side).withColumnRenamed("number", side)
+    fitted = als_fit(rows, params, n_rows)
+
+    def factors(table: DataFrame, side: str) -> DataFrame:
+        if side in numbers:
+            table = table.withColumnRenamed("id", "number").join(numbers[side], "number")
+        return table.select(F.col("id").cast("bigint").alias("id"), "features")
+
+    model = FactorModel(factors(fitted.userFactors, "user_id"), factors(fitted.itemFactors, "movie_id"), params.rank)
+    return save_model(model, path or work_dir(ratings.sparkSession, "models"))
 
 
 def timed_als_train(ratings: DataFrame, params: AlsParams = AlsParams(),

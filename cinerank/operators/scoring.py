@@ -5,7 +5,7 @@ movie has no vector gives no row when serving (an inner join), but the holdout s
 pairs with a null prediction so every evaluated row is accounted for.
 
 Factor tables have one row per id.  When a factor side is small the optimizer broadcasts it;
-otherwise both joins shuffle on the id and adaptive execution splits a hot movie's partition.
+otherwise both joins shuffle on the id, with the rows of hot users and movies dealt over many tasks.
 Pairs are de-duplicated before scoring where the input repeats them, then joined back on the pair.
 """
 
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cinerank.functions.hashing import keyed_gauss
 from cinerank.functions.vectors import MAX_RATING, cap, dot
 from cinerank.operators.factors import FactorModel
+from cinerank.operators.hot_keys import join_hot_keys
 
 DEFAULT_SIGMA = 0.1
 DEFAULT_NOISE_SEED = 5
@@ -32,7 +33,8 @@ def _item_side(model: FactorModel) -> DataFrame:
 
 def score_pairs(pairs: DataFrame, model: FactorModel, score_col: str = "raw") -> DataFrame:
     """Add ``raw = x_user . y_movie``; pairs without both vectors drop silently."""
-    return (pairs.join(_user_side(model), "user_id").join(_item_side(model), "movie_id")
+    with_users = join_hot_keys(pairs, _user_side(model), "user_id")
+    return (join_hot_keys(with_users, _item_side(model), "movie_id")
             .withColumn(score_col, dot("_uf", "_if", model.rank))
             .drop("_uf", "_if")
             .select(*pairs.columns, score_col))
@@ -80,13 +82,13 @@ def catalog_titles(movies: DataFrame) -> DataFrame:
 
 def join_titles(scores: DataFrame, movies: DataFrame) -> DataFrame:
     """Attach ``title``; a movie listed twice yields a row per listing, an unlisted one drops."""
-    return scores.join(movies.select("movie_id", "title"), "movie_id").select(*scores.columns, "title")
+    return join_hot_keys(scores, movies.select("movie_id", "title"), "movie_id").select(*scores.columns, "title")
 
 
 def join_counts(scores: DataFrame, counts: DataFrame, score_col: str = "raw",
                 max_rating: float = MAX_RATING) -> DataFrame:
     """Attach each movie's ``n_ratings`` and flatten to ``user_id, movie_id, prediction, n_ratings``."""
-    return (scores.join(counts.select("movie_id", "n_ratings"), "movie_id")
+    return (join_hot_keys(scores, counts.select("movie_id", "n_ratings"), "movie_id")
             .select("user_id", "movie_id", cap(score_col, max_rating).alias("prediction"), "n_ratings"))
 
 

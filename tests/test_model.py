@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from cinerank.functions.hashing import keyed_gauss
 from cinerank.operators import lifecycle, scoring, split
-from cinerank.operators.factors import AlsParams, als_fit, als_train, check_id_range
+from cinerank.operators.factors import AlsParams, als_fit, als_train, dense_numbers
 
 PARAMS = AlsParams(rank=3, seed=5, num_iterations=8, reg=0.1, num_blocks=2)
 
@@ -36,13 +36,29 @@ def test_one_vector_per_id(ratings, model):
     assert all(len(r["features"]) == PARAMS.rank for r in u)
 
 
-def test_id_check_counts_rows(spark):
-    rows = spark.createDataFrame([(1, 2, 3.0), (4, 5, 1.0), (6, 7, 2.0)],
-                                 "user_id bigint, movie_id bigint, rating double")
-    assert check_id_range(rows.repartition(3)) == rows.count()
-    assert check_id_range(rows.where("rating > 9")) == 0
-    with pytest.raises(ValueError, match="32-bit"):
-        check_id_range(spark.createDataFrame([(2**31, 1, 1.0)], "user_id bigint, movie_id bigint, rating double"))
+def test_any_64_bit_id_is_fit_and_comes_back(spark, ratings, model):
+    """Ids far apart, negative or near the ends of 64 bits are fit as small ones in the same order are."""
+    def wide(side):
+        return F.when(F.col(side) < 10, F.col(side) + -2**63).otherwise(F.col(side) * 2**50)
+
+    got = als_train(ratings.withColumns({"user_id": wide("user_id"), "movie_id": wide("movie_id")}), PARAMS)
+    users = {r[0] for r in ratings.select(wide("user_id")).distinct().collect()}
+    movies = {r[0] for r in ratings.select(wide("movie_id")).distinct().collect()}
+    assert {r.id for r in got.user_factors.collect()} == users and min(users) == -2**63
+    assert {r.id for r in got.item_factors.collect()} == movies
+    near = ratings.select("user_id", "movie_id").distinct()
+    far = near.withColumns({"u": wide("user_id"), "m": wide("movie_id")})
+    both = scoring.score_pairs(near, model).join(
+        scoring.score_pairs(far.select(F.col("u").alias("user_id"), F.col("m").alias("movie_id")), got)
+        .withColumnsRenamed({"user_id": "u", "movie_id": "m", "raw": "other"}).join(far, ["u", "m"]), ["user_id", "movie_id"])
+    errors = both.select(F.abs(F.col("raw") - F.col("other"))).toPandas().iloc[:, 0]
+    assert len(errors) == near.count() and errors.median() < 0.1  # other blocks, so another start
+
+
+def test_dense_numbers_follow_the_order_of_ids(spark):
+    ids = [5, -3, 2**40, 5, None, -2**63, 0]
+    got = dense_numbers(spark.createDataFrame([(i,) for i in ids], "user_id bigint")).collect()
+    assert sorted((r.number, r.id) for r in got) == list(enumerate(sorted({i for i in ids if i is not None})))
 
 
 def test_factors_do_not_depend_on_the_input_partitions(ratings):
@@ -65,7 +81,7 @@ def test_user_vectors_solve_the_normal_equations(ratings, model):
 
 
 def test_dot_product_matches_als_transform(spark, ratings):
-    fitted = als_fit(ratings, PARAMS)
+    fitted = als_fit(ratings, PARAMS, ratings.count())
     from cinerank.operators.factors import FactorModel
     model = FactorModel(fitted.userFactors.select(F.col("id").cast("bigint").alias("id"), "features"),
                         fitted.itemFactors.select(F.col("id").cast("bigint").alias("id"), "features"), PARAMS.rank)

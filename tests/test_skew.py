@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinerank.functions.hashing import keyed_gauss
-from cinerank.operators import evaluation, stats
+from cinerank.operators import evaluation, scoring, stats
 from cinerank.operators.factors import FactorModel
 from cinerank.operators.recommend import top_k_per_user
 from cinerank.sources.tables import RATINGS, read_table
@@ -111,3 +111,24 @@ def test_support_filter_adds_no_shuffle(spark, sf001):
     tree = _tree(_plan(spark, counts, "movie_support_plan"))
     assert tree.count("Exchange") == 1
     assert tree.index("Filter") < tree.index("Exchange")
+
+
+def test_a_hot_movie_is_spread_over_the_tasks(spark):
+    """A third of the pairs name one movie and none of the sides is broadcast: all tasks still get about the same share."""
+    pairs = spark.range(60000).select((F.col("id") % 3001).alias("user_id"),
+                                      F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 997).alias("movie_id"))
+    vectors = spark.range(3001).select("id", F.array(F.lit(0.5), F.col("id") / 3001).alias("features"))
+    model = FactorModel(vectors, vectors, 2)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        scored = scoring.score_pairs(pairs, model)
+        sizes = [r["count"] for r in scored.groupBy(F.spark_partition_id()).count().collect()]
+        wrong = scored.where("abs(raw - (0.25 + user_id * movie_id / 3001 / 3001)) > 1e-9").count()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(sizes) == 60000 and wrong == 0
+    assert len(sizes) == 8 and max(sizes) <= 2 * sorted(sizes)[4]
