@@ -7,6 +7,7 @@ shared file system; only in local mode do we fall back to a fresh temporary fold
 
 from __future__ import annotations
 
+import json
 import tempfile
 import time
 import uuid
@@ -101,6 +102,28 @@ def publish_path(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not publish {src} as {dst}")
 
 
+def write_manifest(spark: SparkSession, path: str, content: dict) -> None:
+    """Make ``content`` visible as the JSON file ``path``, whole or not at all.
+
+    A single small file is written under another name first.  Renaming it is atomic on file systems, and a copy of one
+    object is on object stores, where renaming a folder is not.
+    """
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    target, fs = _fs_path(spark, draft)
+    out = fs.create(target, False)
+    out.write(bytearray(json.dumps(content).encode()))
+    out.close()
+    publish_path(spark, draft, path)
+
+
+def read_manifest(spark: SparkSession, path: str) -> dict:
+    source, fs = _fs_path(spark, path)
+    stream = fs.open(source)
+    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    return json.loads(text)
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly below ``path`` (empty when it does not exist)."""
     p, fs = _fs_path(spark, path)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from cinerank.operators import lifecycle, serving
 from cinerank.operators.factors import AlsParams
 from cinerank.plans import jobs
-from cinerank.session import publish_path
 
 PARAMS = AlsParams(rank=2, seed=5, num_iterations=3, reg=0.1, num_blocks=2)
 
@@ -32,18 +31,44 @@ def test_another_session_serves_without_refitting(spark, tables, scratch):
     assert scores.apply(lambda s: s.is_monotonic_decreasing).all()
 
 
-def test_failed_publication_raises_and_keeps_the_old_snapshot(spark, tables, scratch, monkeypatch):
+def test_failed_publication_keeps_the_old_snapshot(spark, tables, scratch, monkeypatch):
     made = lifecycle.build_snapshot(*tables, PARAMS, scratch)
 
     def refuse(session, source, target):
-        publish_path(session, source + "/missing", target)
+        raise OSError("no space left")
 
-    monkeypatch.setattr(lifecycle, "publish_path", refuse)
-    with pytest.raises(Exception):
+    monkeypatch.setattr("cinerank.session.publish_path", refuse)
+    with pytest.raises(OSError):
         lifecycle.build_snapshot(*tables, PARAMS, scratch)
     assert lifecycle.latest_snapshot(spark, scratch).path == made.path
 
 
+def test_half_written_tables_are_never_opened(spark, tables, scratch):
+    made = lifecycle.build_snapshot(*tables, PARAMS, scratch)
+    # What a copy that was cut off leaves behind: some later tables, and a manifest under its first name.
+    tables[0].write.parquet(scratch + "/tables/99999999999999999999-later/ratings")
+    with open(os.path.join(scratch, "snapshot-99999999999999999999.json.0.draft"), "w") as draft:
+        draft.write('{"files": {')
+    assert lifecycle.latest_snapshot(spark, scratch).path == made.path
+
+
+def _bytes_below(folder):
+    return sum(os.path.getsize(os.path.join(path, name)) for path, _, names in os.walk(folder) for name in names if name.endswith(".parquet"))
+
+
+def test_adding_ratings_writes_only_the_new_ones(spark, scratch):
+    many = spark.range(200000).select((F.xxhash64("id") % 500).alias("user_id"), (F.xxhash64("id", F.lit(1)) % 300).alias("movie_id"),
+                                      (F.rand(1) * 5).alias("rating"))
+    movies = spark.range(300).select(F.col("id").alias("movie_id"), F.lit("a").alias("title"))
+    first = lifecycle.build_snapshot(many, movies, PARAMS, scratch)
+    more = lifecycle.add_ratings_and_retrain(first, many.limit(2000))
+    assert more.ratings.count() == 202000 and more.stats.agg(F.sum("n_ratings")).first()[0] == 202000
+    old, new = (_bytes_below(s.files["ratings"][-1]) for s in (first, more))
+    assert new < 0.03 * old
+    again = lifecycle.refit(more, AlsParams(rank=3, num_iterations=1, num_blocks=2))
+    assert again.files["stats"] == more.files["stats"] and again.model.rank == 3 and lifecycle.latest_snapshot(spark, scratch).path == again.path
+
+
 def test_nothing_published_is_an_error(spark, scratch):
     with pytest.raises(LookupError):
         lifecycle.latest_snapshot(spark, scratch)
