@@ -13,7 +13,6 @@ recomputes from the last checkpoint rather than from the first iteration.
 
 from __future__ import annotations
 
-import time
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -169,11 +168,3 @@ def als_train(ratings: DataFrame, params: AlsParams = AlsParams(), path: str | N
 
     model = FactorModel(factors(fitted.userFactors, "user_id"), factors(fitted.itemFactors, "movie_id"), params.rank)
     return save_model(model, path or work_dir(ratings.sparkSession, "models"))
-
-
-def timed_als_train(ratings: DataFrame, params: AlsParams = AlsParams(),
-                    path: str | None = None) -> tuple[FactorModel, float]:
-    """``als_train`` and the elapsed seconds of fitting and writing the model."""
-    start = time.perf_counter()
-    model = als_train(ratings, params, path)
-    return model, time.perf_counter() - start

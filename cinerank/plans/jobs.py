@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.operators import candidates, evaluation, lifecycle, scoring, serving, split, stats
-from cinerank.operators.factors import RELOAD_PARAMS, AlsParams, als_train, timed_als_train
+from cinerank.operators import candidates, evaluation, lifecycle, model_quality, scoring, serving, split, stats
+from cinerank.operators.factors import RELOAD_PARAMS, AlsParams, als_train
 from cinerank.operators.recommend import top_k_cold_start as popular_for_newcomers
-from cinerank.session import work_dir
+from cinerank.session import in_parallel, work_dir
 from cinerank.sources import posts, sinks, tables, uploads
 from cinerank.streaming import ingest, item_stats, retrain
 
@@ -120,10 +120,9 @@ def split_train_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def train_and_evaluate_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split, fit the start-up model on the training part, score the holdout, report metrics."""
-    ratings = _ratings(spark, tables_dir)
+    train, holdout = split.stored_split(_ratings(spark, tables_dir))
     root = work_dir(spark, "train_and_evaluate")
-    model = als_train(split.train_part(ratings), STARTUP_PARAMS, root + "/model")
-    holdout = split.holdout_part(ratings).select("user_id", "movie_id", "rating")
+    model = als_train(train, STARTUP_PARAMS, root + "/model")
     pairs = holdout.select("user_id", "movie_id").distinct()
     scored_pairs = scoring.score_pairs(pairs, model).select(
         "user_id", "movie_id", scoring.served_prediction("raw", digits=2).alias("als"))
@@ -160,28 +159,58 @@ def ingest_retrain_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return posts.parse_retrain_requests(_read(spark, tables_dir, tables.RETRAIN_REQUESTS))
 
 
-def retrain_on_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Refit once per valid request, in request time order, on freshly read ratings.
+def _valid_requests(spark: SparkSession, tables_dir: str) -> list[Row]:
+    """The valid retrain requests in time order; the table is a short control table that launches one fit per row."""
+    return (posts.parse_retrain_requests(_read(spark, tables_dir, tables.RETRAIN_REQUESTS))
+            .where("valid").orderBy("requested_at", "request_id").collect())
+
+
+def _requested(request: Row) -> AlsParams:
+    return AlsParams(*(request[name] for name in ("rank", "seed", "num_iterations", "reg")))
+
 
-    The request table is a short control table; its parameter rows are brought to the Spark driver to
-    launch one distributed fit each.  Output: one row per valid request with its parameters, the
-    training size, the training RMSE and the elapsed seconds.
+def retrain_on_requests(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Reload ratings and catalog, fit them with the parameters of each valid request, and put each model live.
+
+    One row per request: its parameters, the number of ratings, their RMSE under the model, and the seconds of the fit.
+    ``store`` is the folder of published snapshots to serve from; without it each run starts one of its own.
     """
-    requests = (posts.parse_retrain_requests(_read(spark, tables_dir, tables.RETRAIN_REQUESTS))
-                .where("valid").orderBy("requested_at", "request_id").collect())
-    rows = []
-    for req in requests:
-        params = AlsParams(rank=req["rank"], seed=req["seed"], num_iterations=req["num_iterations"], reg=req["reg"])
-        fresh = tables.usable_ratings(_ratings(spark, tables_dir).select("user_id", "movie_id", "rating"))
-        model, seconds = timed_als_train(fresh, params)
-        fit = scoring.score_pairs(fresh, model).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sqrt(F.avg((F.col("rating") - F.col("raw")) ** 2)).alias("rmse")).first()
-        rows.append((req["request_id"], req["requested_at"], params.rank, params.seed, params.num_iterations,
-                     params.reg, fit["n"], fit["rmse"], seconds))
+    requests = _valid_requests(spark, tables_dir)
+    loaded = lifecycle.store_ratings(_ratings(spark, tables_dir), _read(spark, tables_dir, tables.MOVIES), store or work_dir(spark, "retrain"))
+    snapshots = lifecycle.refit_on_requests(loaded, [_requested(request) for request in requests])
+
+    def report(job: tuple) -> tuple:
+        request, snapshot = job
+        fit = scoring.score_pairs(snapshot.ratings, snapshot.model).agg(
+            F.count("*"), F.sqrt(F.avg((F.col("rating") - F.col("raw")) ** 2))).first()
+        return (*(request[name] for name in ("request_id", "requested_at", "rank", "seed", "num_iterations", "reg")), *fit,
+                snapshot.train_seconds)
+
     schema = ("request_id bigint, requested_at timestamp, rank int, seed bigint, num_iterations int, reg double, "
               "n_ratings bigint, train_rmse double, train_seconds double")
-    return spark.createDataFrame(rows, schema)
+    return spark.createDataFrame(in_parallel(report, zip(requests, snapshots)), schema)
+
+
+def serve_across_retrains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Put each requested model live and answer every call by the model live at its time, with the serving noise on."""
+    requests, store = _valid_requests(spark, tables_dir), work_dir(spark, "served")
+    start = lifecycle.build_snapshot(_ratings(spark, tables_dir), _read(spark, tables_dir, tables.MOVIES), STARTUP_PARAMS, store)
+    snapshots = lifecycle.refit_on_requests(start, [_requested(request) for request in requests])
+    for request, snapshot in zip(requests, snapshots):
+        log.info("request %s: fit in %.2f s, live as %s", request["request_id"], snapshot.train_seconds, snapshot.path)
+    live = [(None, None, start), *((r["requested_at"], r["request_id"], s) for r, s in zip(requests, snapshots))]
+    return serving.answer_across_models(_read(spark, tables_dir, tables.SERVING_REQUESTS), live, sigma=scoring.DEFAULT_SIGMA)
+
+
+def tune_model_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout accuracy of every parameter set that a valid request asks for."""
+    candidates = dict.fromkeys(map(_requested, _valid_requests(spark, tables_dir)))
+    return model_quality.compare_parameters(_ratings(spark, tables_dir), candidates)
+
+
+def evaluate_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of later liked movies in users' top five, for the start-up model and for plain popularity."""
+    return model_quality.top_k_quality(_ratings(spark, tables_dir), STARTUP_PARAMS, min_ratings=MIN_SUPPORT)
 
 
 # Evaluation of a scored holdout ---------------------------------------------------------------

@@ -11,6 +11,8 @@ import json
 import tempfile
 import time
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +26,8 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+JOBS_AT_ONCE = 4
+
 
 def build_session(master: str | None = None, app_name: str = "cinerank",
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -78,6 +82,12 @@ def store_table(df: DataFrame, *parts: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_parallel(job: Callable, inputs: Iterable) -> list:
+    """``job`` of each input, a few at a time: small Spark jobs leave most of a cluster idle."""
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        return list(pool.map(job, inputs))
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
