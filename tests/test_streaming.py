@@ -96,3 +96,35 @@ def test_retrain_once_per_batch_and_not_again_on_replay(spark, feed, scratch):
     model = retrain.current_model(spark, root, params.rank)
     users = {r["id"] for r in model.user_factors.collect()}
     assert users == {0, 1, 2, 3, 4, 5}
+
+
+def test_ingest_keeps_no_stream_state_and_drops_old_redeliveries(spark, scratch):
+    feed, sink, ck = (os.path.join(scratch, name) for name in ("posts", "sink", "ck"))
+    for n in range(10):  # each batch brings back the very first messages
+        _write(spark, feed, f"part{n}", _posts(10 * n, 10 * n + 10, redeliver=[0, 1, 2]))
+        ingest.run_ingest(spark, _files(feed), sink, ck)
+    assert not os.path.exists(os.path.join(ck, "state"))
+    got = [r.post_id for r in ingest.read_ingested(spark, sink).collect()]
+    assert sorted(got) == [n for n in range(100) if n % 9]
+    assert ingest.read_rejects(spark, sink).count() == 12
+
+
+def test_replayed_ingest_batch_replaces_its_own_output(spark, feed, scratch):
+    sink, ck = os.path.join(scratch, "sink"), os.path.join(scratch, "ck")
+    ingest.run_ingest(spark, _files(feed), sink, ck, max_files_per_trigger=1)
+    before = sorted(tuple(r) for r in ingest.read_ingested(spark, sink).collect())
+    commits = os.path.join(ck, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):  # forget that the last batch finished
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    ingest.run_ingest(spark, _files(feed), sink, ck, max_files_per_trigger=1)
+    assert sorted(tuple(r) for r in ingest.read_ingested(spark, sink).collect()) == before
+
+
+def test_current_stats_read_one_batch(spark, feed, scratch):
+    base = spark.createDataFrame([], "user_id bigint, movie_id bigint, rating double")
+    totals, ck = os.path.join(scratch, "totals"), os.path.join(scratch, "ck")
+    item_stats.run_item_stats(spark, _files(feed), totals, ck, max_files_per_trigger=1)
+    folders = {os.path.dirname(f) for f in item_stats.current_item_stats(spark, base, totals).inputFiles()}
+    assert len(os.listdir(totals)) == 2 and len(folders) == 1
