@@ -107,15 +107,27 @@ def als_fit(ratings: DataFrame, params: AlsParams, n_rows: int):
 def fit_users(ratings: DataFrame, item_factors: DataFrame, rank: int, reg: float) -> DataFrame:
     """Vectors of the users in ``ratings``, fit to movie vectors that stay as they are: ``id, features``.
 
-    Minimises ``sum (r - x.y)^2 + reg * n * |x|^2`` over a user's ``n`` rows.  Spark sums the products per user, partly before
-    the shuffle, so a heavy user costs one row per partition; what is left is a ``rank`` x ``rank`` system each.
+    Minimises ``sum (r - x.y)^2 + reg * n * |x|^2`` over a user's ``n`` rows.
+    """
+    return solve_users(user_sums(ratings, item_factors, rank), rank, reg)
+
+
+def user_sums(ratings: DataFrame, item_factors: DataFrame, rank: int) -> DataFrame:
+    """What a fit needs of each user: ``user_id, products`` (of vector entries, upper triangle), ``target, n``.
+
+    Spark sums the products per user, partly before the shuffle, so a heavy user costs one row per partition.
     """
     y = [F.col("features")[k].cast("double") for k in range(rank)]
-    rows, cols = np.triu_indices(rank)
-    sums = (ratings.join(item_factors.select(F.col("id").alias("movie_id"), "features"), "movie_id").groupBy("user_id")
-            .agg(F.array(*[F.sum(y[i] * y[j]) for i, j in zip(rows.tolist(), cols.tolist())]).alias("products"),
+    pairs = zip(*(side.tolist() for side in np.triu_indices(rank)))
+    return (ratings.join(item_factors.select(F.col("id").alias("movie_id"), "features"), "movie_id").groupBy("user_id")
+            .agg(F.array(*[F.sum(y[i] * y[j]) for i, j in pairs]).alias("products"),
                  F.array(*[F.sum(F.col("rating") * v) for v in y]).alias("target"), F.count(F.lit(1)).alias("n")))
 
+
+def solve_users(sums: DataFrame, rank: int, reg: float, id_type: str = "bigint") -> DataFrame:
+    """``id, features`` that solve each row's ``rank`` x ``rank`` system for its ``target``; ``id`` is its ``user_id``."""
+    rows, cols = np.triu_indices(rank)
+
     def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in batches:
             if len(part):
@@ -125,7 +137,7 @@ def fit_users(ratings: DataFrame, item_factors: DataFrame, rank: int, reg: float
                 x = np.linalg.solve(system, np.vstack(part["target"])[:, :, None])[:, :, 0]
                 yield pd.DataFrame({"id": part["user_id"], "features": list(x)})
 
-    return sums.mapInPandas(solve, "id bigint, features array<double>")
+    return sums.select("user_id", "products", "target", "n").mapInPandas(solve, f"id {id_type}, features array<double>")
 
 
 def save_model(model: FactorModel, path: str) -> FactorModel:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from cinerank.operators import candidates, evaluation, lifecycle, model_quality, scoring, serving, split, stats
 from cinerank.operators.factors import RELOAD_PARAMS, AlsParams, als_train
 from cinerank.operators.recommend import top_k_cold_start as popular_for_newcomers
-from cinerank.session import in_parallel, work_dir
-from cinerank.sources import posts, sinks, tables, uploads
+from cinerank.session import ensure_checkpoint_dir, in_parallel, store_table, work_dir
+from cinerank.sources import exports, posts, sinks, tables, uploads
 from cinerank.streaming import ingest, item_stats, retrain
 
 log = logging.getLogger(__name__)
@@ -213,6 +213,20 @@ def evaluate_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model_quality.top_k_quality(_ratings(spark, tables_dir), STARTUP_PARAMS, min_ratings=MIN_SUPPORT)
 
 
+def monitor_model_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly error of the start-up model on the ratings posted after it was fit."""
+    ratings = _ratings(spark, tables_dir)
+    posted = store_table(posts.accepted_posts(_read(spark, tables_dir, tables.RATING_POSTS)), "posted")
+    return model_quality.weekly_drift(als_train(ratings, STARTUP_PARAMS), ratings, posted)
+
+
+def export_ratings_dataset(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """One current rating per user and movie from all sources, exported with the catalog; ``root`` names the export to replace."""
+    current = exports.current_ratings(_ratings(spark, tables_dir), _uploads(spark, tables_dir), _read(spark, tables_dir, tables.RATING_POSTS))
+    return exports.export_ratings_dataset(store_table(current, "current_ratings"), _read(spark, tables_dir, tables.MOVIES),
+                                          root or ensure_checkpoint_dir(spark) + "/cinerank/exports/ratings_dataset")
+
+
 # Evaluation of a scored holdout ---------------------------------------------------------------
 
 def _long(spark, tables_dir):
@@ -263,9 +277,10 @@ def evaluate_scored_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def export_scored_holdout_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+def export_scored_holdout_csv(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The scored holdout as the current CSV export of ``root`` (default: a fixed folder of the checkpoint root)."""
     holdout = _holdout(spark, tables_dir).select("user_id", "movie_id", "rating", "m1_hat", "m2_hat", "m3_hat")
-    return sinks.export_csv(holdout, work_dir(spark, "scored_holdout_csv"))
+    return exports.export_tables({"holdout": holdout}, root or ensure_checkpoint_dir(spark) + "/cinerank/exports/scored_holdout")["holdout"]
 
 
 # Uploaded files ------------------------------------------------------------------------------

@@ -134,6 +134,12 @@ def read_manifest(spark: SparkSession, path: str) -> dict:
     return json.loads(text)
 
 
+def latest_manifest(spark: SparkSession, folder: str, prefix: str) -> str | None:
+    """The manifest below ``folder`` whose name starts with ``prefix`` and sorts last, or None."""
+    names = [name for name in list_children(spark, folder) if name.startswith(prefix) and name.endswith(".json")]
+    return f"{folder}/{max(names)}" if names else None
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly below ``path`` (empty when it does not exist)."""
     p, fs = _fs_path(spark, path)
