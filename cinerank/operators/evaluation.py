@@ -116,18 +116,50 @@ def _accuracy_from_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
                           F.sqrt(F.col("see") / n).alias("rmse"), (F.col("sae") / n).alias("mae"))
 
 
+def _with_running_total(counts: DataFrame, groups: Sequence[str], n: str, splits: Sequence[float]) -> DataFrame:
+    """Add ``upto``: the sum of ``n`` over the group's rows with this prediction or a lower one.
+
+    A group's predictions are dealt into ranges between ``splits``.  Sums run within each range at once, and only one total
+    per range is carried to the later ones, so no task needs a whole group.
+    """
+    part = F.size(F.filter(F.lit(list(splits)).cast("array<double>"), lambda split: split < F.col("prediction")))
+    dealt = counts.withColumn("part", part)
+    within = Window.partitionBy(*groups, "part").orderBy("prediction").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    parts = Window.partitionBy(*groups).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (dealt.groupBy(*groups, "part").agg(F.sum(n).alias("total"))
+               .select(*groups, "part", F.coalesce(F.sum("total").over(parts), F.lit(0)).alias("carried")))
+    return (dealt.withColumn("within", F.sum(n).over(within)).join(carried, [*groups, "part"])
+            .withColumn("upto", F.col("within") + F.col("carried")).drop("part", "within", "carried"))
+
+
+def _level_medians(counts: DataFrame, keys: Sequence[str], splits: Sequence[float]) -> DataFrame:
+    """Rows and median prediction of every rating level: ``rating, total, median``."""
+    totals = counts.groupBy(*keys, "rating").agg(F.sum("n").alias("total"))
+    ranked = _with_running_total(counts, [*keys, "rating"], "n", splits).join(totals, [*keys, "rating"])
+    before = F.col("upto") - F.col("n")
+
+    def at(place: Column) -> Column:  # the prediction of the row with this number, from 0
+        return F.max(F.when((before <= place) & (place < F.col("upto")), F.col("prediction")))
+
+    lower, upper = (F.floor((F.col("total") - odd) / 2) for odd in (1, 0))
+    return ranked.groupBy(*keys, "rating", "total").agg(((at(lower) + at(upper)) / 2).alias("median"))
+
+
 def _pairwise_auc(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key and level pair ``lo < hi``: ``a_inc = P(p_hi > p_lo) + tie / 2`` and both medians."""
     keys = list(keys)
-    levels = counts.groupBy(*keys, "rating").agg(
-        F.sum("n").alias("total"),
-        F.percentile(F.col("prediction"), F.lit(0.5), F.col("n")).alias("median"))
+    ranges = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    splits = counts.agg(F.percentile_approx("prediction", [i / ranges for i in range(1, ranges)])).first()[0] if ranges > 1 else []
+    splits = sorted(set(splits or []))
+    levels = _level_medians(counts, keys, splits)
     lo = levels.select(*keys, F.col("rating").alias("lo"), F.col("total").alias("n_lo_total"),
                        F.col("median").alias("med_lo"))
     hi = levels.select(*keys, F.col("rating").alias("hi"), F.col("total").alias("n_hi_total"),
                        F.col("median").alias("med_hi"))
     pairs = lo.join(hi, keys).where(F.col("lo") < F.col("hi"))
-    pair_keys = pairs.select(*keys, "lo", "hi")
+    known = counts.select(*keys, "rating").distinct()
+    pair_keys = (known.withColumnRenamed("rating", "lo").join(known.withColumnRenamed("rating", "hi"), keys)
+                 .where(F.col("lo") < F.col("hi")))
     lo_side = (counts.withColumnRenamed("rating", "lo").join(pair_keys, [*keys, "lo"])
                .select(*keys, "lo", "hi", "prediction", F.col("n").alias("n_lo"), F.lit(0).cast("bigint").alias("n_hi")))
     hi_side = (counts.withColumnRenamed("rating", "hi").join(pair_keys, [*keys, "hi"])
@@ -135,11 +167,8 @@ def _pairwise_auc(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     merged = (lo_side.unionByName(hi_side)
               .groupBy(*keys, "lo", "hi", "prediction")
               .agg(F.sum("n_lo").alias("n_lo"), F.sum("n_hi").alias("n_hi")))
-    running = (Window.partitionBy(*keys, "lo", "hi").orderBy("prediction")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    wins = (merged.withColumn("cum_lo", F.sum("n_lo").over(running))
-            .groupBy(*keys, "lo", "hi")
-            .agg(F.sum(F.col("n_hi") * (F.col("cum_lo") - F.col("n_lo") * 0.5)).alias("wins")))
+    wins = (_with_running_total(merged, [*keys, "lo", "hi"], "n_lo", splits).groupBy(*keys, "lo", "hi")
+            .agg(F.sum(F.col("n_hi") * (F.col("upto") - F.col("n_lo") * 0.5)).alias("wins")))
     return (pairs.join(wins, [*keys, "lo", "hi"])
             .select(*keys, "lo", "hi", "med_lo", "med_hi",
                     (F.col("wins") / (F.col("n_lo_total").cast("double") * F.col("n_hi_total"))).alias("a_inc")))

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cinerank.operators import evaluation
 
@@ -63,6 +64,25 @@ def test_auc_equals_brute_force(spark):
     assert math.isclose(got["auc_increasing"], inc, rel_tol=1e-12)
 
 
+def test_auc_of_unrounded_predictions_needs_no_task_for_a_whole_level_pair(spark):
+    rng = np.random.default_rng(4)
+    r = rng.integers(3, 5, 4000).astype(float)
+    p = r * 0.2 + rng.normal(0, 1.0, 4000)
+    df = spark.createDataFrame([(i, i, float(a), float(b)) for i, (a, b) in enumerate(zip(r, p))], "user_id bigint, movie_id bigint, rating double, m double")
+    got = evaluation.multiclass_auc(evaluation.long_form(df)).first()
+    assert np.allclose([got["auc_auto"], got["auc_increasing"]], _brute_auc(r, p), rtol=1e-12)
+    counts = evaluation.level_counts(evaluation.long_form(df)).withColumn("pair", F.lit(0))
+    splits = np.quantile(p, np.arange(1, 8) / 8).tolist()
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        running = evaluation._with_running_total(counts.groupBy("pair", "prediction").agg(F.sum("n").alias("n")), ["pair"], "n", splits)
+        sizes = [row["count"] for row in running.groupBy(F.spark_partition_id()).count().collect()]
+        assert running.agg(F.max("upto")).first()[0] == 4000 and max(sizes) <= 2000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 def test_histogram_bins_are_closed_on_the_right(spark):
     df = spark.createDataFrame([(1, 1, 1.0, 0.88), (1, 2, 1.0, 0.86), (1, 3, 1.0, 1.13)],
                                "user_id bigint, movie_id bigint, rating double, m double")
