@@ -116,12 +116,18 @@ def _accuracy_from_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
                           F.sqrt(F.col("see") / n).alias("rmse"), (F.col("sae") / n).alias("mae"))
 
 
+PREDICTIONS_PER_RANGE = 1 << 20
+
+
 def _with_running_total(counts: DataFrame, groups: Sequence[str], n: str, splits: Sequence[float]) -> DataFrame:
     """Add ``upto``: the sum of ``n`` over the group's rows with this prediction or a lower one.
 
     A group's predictions are dealt into ranges between ``splits``.  Sums run within each range at once, and only one total
     per range is carried to the later ones, so no task needs a whole group.
     """
+    if not splits:
+        whole = Window.partitionBy(*groups).orderBy("prediction").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return counts.withColumn("upto", F.sum(n).over(whole))
     part = F.size(F.filter(F.lit(list(splits)).cast("array<double>"), lambda split: split < F.col("prediction")))
     dealt = counts.withColumn("part", part)
     within = Window.partitionBy(*groups, "part").orderBy("prediction").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -148,9 +154,10 @@ def _level_medians(counts: DataFrame, keys: Sequence[str], splits: Sequence[floa
 def _pairwise_auc(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key and level pair ``lo < hi``: ``a_inc = P(p_hi > p_lo) + tie / 2`` and both medians."""
     keys = list(keys)
-    ranges = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    splits = counts.agg(F.percentile_approx("prediction", [i / ranges for i in range(1, ranges)])).first()[0] if ranges > 1 else []
-    splits = sorted(set(splits or []))
+    ranges = -(-counts.count() // PREDICTIONS_PER_RANGE)
+    splits = []
+    if ranges > 1:
+        splits = sorted(set(counts.agg(F.percentile_approx("prediction", [i / ranges for i in range(1, ranges)])).first()[0]))
     levels = _level_medians(counts, keys, splits)
     lo = levels.select(*keys, F.col("rating").alias("lo"), F.col("total").alias("n_lo_total"),
                        F.col("median").alias("med_lo"))

@@ -42,9 +42,9 @@ from cinerank.session import ship_library, store_table
 from cinerank.sources.tables import usable_ratings
 
 DEFAULT_K = 5
-MAX_USER_BLOCK = 4096
+MAX_USER_BLOCK = 2048
 MIN_USER_BLOCK = 256
-ITEM_BLOCK = 2048
+ITEM_BLOCK = 4096
 RESULT_COLUMNS = ["user_id", "rank", "movie_id", "title", "prediction", "n_ratings"]
 
 
@@ -243,7 +243,7 @@ def rank_items(users: DataFrame, model: FactorModel, items: DataFrame, seen: Dat
         return spark.createDataFrame([], "user_id bigint, rank int, movie_id bigint, title string, "
                                          "prediction double, n_ratings bigint")
     if user_block is None:
-        # Enough cells to keep every core busy on small inputs, at most 4096 users per block on
+        # Enough cells to keep every core busy on small inputs, at most MAX_USER_BLOCK users per block on
         # large ones (the user side is copied once per movie block, the movies once per user block).
         user_block = min(MAX_USER_BLOCK, max(MIN_USER_BLOCK, math.ceil(n_users / (2 * spark.sparkContext.defaultParallelism))))
     nub, nib = _block_count(n_users, user_block), _block_count(n_items, item_block)

@@ -64,7 +64,8 @@ def test_auc_equals_brute_force(spark):
     assert math.isclose(got["auc_increasing"], inc, rel_tol=1e-12)
 
 
-def test_auc_of_unrounded_predictions_needs_no_task_for_a_whole_level_pair(spark):
+def test_auc_of_unrounded_predictions_needs_no_task_for_a_whole_level_pair(spark, monkeypatch):
+    monkeypatch.setattr(evaluation, "PREDICTIONS_PER_RANGE", 500)
     rng = np.random.default_rng(4)
     r = rng.integers(3, 5, 4000).astype(float)
     p = r * 0.2 + rng.normal(0, 1.0, 4000)
