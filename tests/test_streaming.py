@@ -89,10 +89,10 @@ def test_retrain_once_per_batch_and_not_again_on_replay(spark, feed, scratch):
     crc = os.path.join(commits, f".{last}.crc")
     if os.path.exists(crc):
         os.remove(crc)
-    stamp = os.path.getmtime(os.path.join(root, "models", f"batch_id={last}"))
+    stamp = os.path.getmtime(os.path.join(root, "models", f"batch_id={last}.json"))
     retrain.run_retrain(spark, _files(feed), base, root, ck, params, max_files_per_trigger=1)
     assert retrain.refit_count(spark, root) == 2
-    assert os.path.getmtime(os.path.join(root, "models", f"batch_id={last}")) == stamp
+    assert os.path.getmtime(os.path.join(root, "models", f"batch_id={last}.json")) == stamp
     model = retrain.current_model(spark, root, params.rank)
     users = {r["id"] for r in model.user_factors.collect()}
     assert users == {0, 1, 2, 3, 4, 5}
