@@ -318,7 +318,7 @@ def load_rating_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = _uploads(spark, tables_dir)
     root = work_dir(spark, "rating_uploads")
     uploads.quarantine_bad_uploads(lines).write.mode("overwrite").parquet(root + "/quarantine")
-    uploads.accepted_rating_lines(lines).write.mode("overwrite").parquet(root + "/ratings")
+    uploads.accepted_rating_lines(lines).drop("epoch_seconds").write.mode("overwrite").parquet(root + "/ratings")
     return spark.read.parquet(root + "/ratings")
 
 
