@@ -69,24 +69,36 @@ def texts_in_parts(column: pa.Array) -> Iterator[list[str]]:
 class WordTable(dict):
     """A value per word, computed for many new words at once, with a bound on the words that are kept.
 
-    When the table is full only the words at hand stay, which the frequent ones are always among, and ``seed``.
+    The table maps a word to its place in ``values_at``, so a single look-up both finds a known word and notes a new one.
+    It starts again from ``seed`` when it holds ``limit`` more words, or words of ``CHARS_PER_WORD`` times as many characters.
     """
 
+    CHARS_PER_WORD = 32
+
     def __init__(self, compute: Callable[[list[str]], list], limit: int, seed: dict | None = None):
-        super().__init__(seed or {})
+        super().__init__()
         self.compute, self.limit, self.seed = compute, limit, seed or {}
+        self._restart()
+
+    def _restart(self) -> None:
+        self.clear()
+        self.update(zip(self.seed, range(len(self.seed))))
+        self.values_at, self.new, self.chars = list(self.seed.values()), [], 0
+
+    def __missing__(self, word: str) -> int:
+        place = self[word] = len(self)
+        self.new.append(word)
+        return place
 
     def values_of(self, texts: list[list[str]]) -> list[map]:
         """The values of the words of each text, in order."""
-        words = set().union(*texts)
-        new = list(words - self.keys())
-        if len(self) + len(new) > self.limit + len(self.seed):
-            stay = {word: self[word] for word in words & self.keys()}
-            self.clear()
-            self.update(self.seed)
-            self.update(stay)
-        self.update(zip(new, self.compute(new)))
-        return [map(self.__getitem__, text) for text in texts]
+        if len(self) > self.limit + len(self.seed) or self.chars > self.limit * self.CHARS_PER_WORD:
+            self._restart()
+        places = [list(map(self.__getitem__, text)) for text in texts]
+        self.chars += sum(map(len, self.new))
+        self.values_at += self.compute(self.new)
+        self.new = []
+        return [map(self.values_at.__getitem__, text) for text in places]
 
 
 class BoundedCache(dict):

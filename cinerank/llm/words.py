@@ -14,6 +14,7 @@ import numpy as np
 
 _CUT = re.compile(r" (?=\S)")
 _INNER = re.compile(r" (?!\S)")
+WORDS_PER_TEXT = 200
 
 
 def cut_words(text: str) -> list[str]:
@@ -28,8 +29,8 @@ def cut_words(text: str) -> list[str]:
 class WordEncoder:
     """Token ids of many words at once, as bytes of ``dtype`` per word.
 
-    Words that begin where a text is always cut are encoded as one text, which saves the library a call's work per word;
-    the tokens' sizes in bytes tell where each word's ids end.
+    Words that begin where a text is always cut are joined into texts of ``WORDS_PER_TEXT``, which saves the library a call's
+    work per word and still fits the processor's caches; the tokens' sizes in bytes tell where each word's ids end.
     """
 
     def __init__(self, vocabulary: bytes, dtype: np.dtype | None = None, least_ids: int = 0):
@@ -46,7 +47,8 @@ class WordEncoder:
 
     def __call__(self, words: list[str]) -> list[bytes]:
         joined = [w for w in words if _CUT.match(w)]
-        ids, ends = self._ids(["".join(joined)])[0], np.cumsum([len(w.encode()) for w in joined])
+        texts = ["".join(joined[at:at + WORDS_PER_TEXT]) for at in range(0, len(joined), WORDS_PER_TEXT)] or [""]
+        ids, ends = np.concatenate(self._ids(texts)), np.cumsum([len(w.encode()) for w in joined])
         reached, found = np.cumsum(self.sizes[ids]), {}
         if joined and reached[-1] == ends[-1]:
             data, width, start = ids.tobytes(), self.dtype.itemsize, 0
