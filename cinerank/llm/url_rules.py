@@ -60,7 +60,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", id_co
                                                    .otherwise(F.coalesce(prefixes, F.array().cast("array<string>")))))
                    .withColumn("digest", _digest(F.col("suffix"), F.col("folder"))))
     keyed = _keyed_rules(rules)
-    fits = ((F.left(expressions.digest, F.lit(8)) == keyed.rule_key) & (expressions.digest == keyed.rule_digest)
+    # Only the short key is compared by equality, so it alone is the join's key; the whole digest confirms what meets there.
+    fits = ((F.left(expressions.digest, F.lit(8)) == keyed.rule_key) & F.startswith(expressions.digest, keyed.rule_digest)
             & F.startswith(expressions.path, keyed.rule_path))
     matched = expressions.join(keyed, fits, "left").where("digest is null or rule is not null")
     order = F.struct(F.length("rule"), F.length("rule_host"), F.col("verdict"), F.col("rule"))
