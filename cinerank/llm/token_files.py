@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinerank.llm.common import WordTable, id_and_text, per_worker, read_file, ready, texts_in_parts
-from cinerank.llm.words import WordEncoder, cut_words
+from cinerank.llm.words import WordEncoder, encode_texts
 from cinerank.session import work_dir
 
 BATCH_ROWS = 256
@@ -129,8 +129,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
             places, counts = [], []
             for texts in texts_in_parts(batch.column("text")):
                 writer = writer or _ShardWriter(path, sequence_length, dtype)
-                for encoded in words.values_of([cut_words(t) for t in texts]):
-                    ids = np.frombuffer(b"".join(encoded) + end, dtype)
+                for encoded in encode_texts(texts, words):
+                    ids = np.frombuffer(encoded + end, dtype)
                     places.append(writer.add(ids))
                     counts.append(len(ids))
             n = len(places)

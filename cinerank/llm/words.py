@@ -9,8 +9,13 @@ from __future__ import annotations
 
 import os
 import re
+from itertools import compress
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from cinerank.llm.common import WordTable
 
 _CUT = re.compile(r" (?=\S)")
 _INNER = re.compile(r" (?!\S)")
@@ -26,6 +31,29 @@ def cut_words(text: str) -> list[str]:
     return parts
 
 
+def _encode_plain(texts: list[str], table: WordTable) -> list[bytes]:
+    """Ids of texts that are cut at each of their spaces; Arrow splits them and numbers their different words."""
+    pieces = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+    coded, ends = pieces.flatten().dictionary_encode(), pieces.offsets.to_numpy()
+    firsts = ends[:-1]  # a text has at least one piece, and its first one follows no space
+    words = [" " + word for word in coded.dictionary.to_pylist()]
+    places = coded.indices.to_numpy().copy()
+    places[firsts] = np.arange(len(words), len(words) + len(texts))
+    values = pa.array(next(iter(table.values_of([words + [t.partition(" ")[0] for t in texts]]))), pa.large_binary())
+    joined = values.take(pa.array(places))
+    stops = np.frombuffer(joined.buffers()[1], np.int64, len(joined) + 1)[ends].tolist()
+    data = memoryview(joined.buffers()[2] or b"")
+    return [bytes(data[start:end]) for start, end in zip(stops, stops[1:])]
+
+
+def encode_texts(texts: list[str], table: WordTable) -> list[bytes]:
+    """Ids of each text, joined from those of its words in ``table``, which a ``WordEncoder`` fills."""
+    plain = [_INNER.search(t) is None for t in texts]
+    found = iter(_encode_plain(list(compress(texts, plain)), table) if any(plain) else ())
+    others = map(b"".join, table.values_of([cut_words(t) for t, simple in zip(texts, plain) if not simple]))
+    return [next(found if simple else others) for simple in plain]
+
+
 class WordEncoder:
     """Token ids of many words at once, as bytes of ``dtype`` per word.
 
