@@ -61,6 +61,17 @@ class Snapshot:
         self.filters = stored(self.entries.select("bucket", "digest").groupBy("bucket").applyInArrow(build, FILTER), "filters")
 
 
+def _in_parts(groups: DataFrame, snapshot: Snapshot) -> tuple[DataFrame, DataFrame]:
+    """``groups`` and the snapshot's filters with a column ``part``.
+
+    Buckets are sized by the snapshot.  A batch that is larger has each bucket's digests dealt over several parts, every one
+    with a copy of the small filter, so no task gets many more than ``KEYS_PER_BUCKET`` of them.
+    """
+    parts = groups.count() // (snapshot.buckets * KEYS_PER_BUCKET) + 1
+    return (groups.withColumn("part", F.pmod(F.xxhash64("digest", F.lit("part")), F.lit(parts).cast("long"))),
+            snapshot.filters.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))))
+
+
 def _screen(groups: DataFrame, snapshot: Snapshot) -> DataFrame:
     """Those of ``groups`` that the filter of their bucket does not rule out."""
     def pass_filter(rows: pa.Table, filters: pa.Table) -> pa.Table:
@@ -70,8 +81,10 @@ def _screen(groups: DataFrame, snapshot: Snapshot) -> DataFrame:
         known = may_contain(_keys(rows.column("digest")), made["seed"], made["segment"], made["segments"], made["filter"])
         return rows.filter(pa.array(known))
 
-    schema = ", ".join(f"{n} {t}" for n, t in groups.dtypes)
-    return groups.groupBy("bucket").cogroup(snapshot.filters.groupBy("bucket")).applyInArrow(pass_filter, schema)
+    dealt, filters = _in_parts(groups, snapshot)
+    schema = ", ".join(f"{n} {t}" for n, t in dealt.dtypes)
+    return (dealt.groupBy("bucket", "part").cogroup(filters.groupBy("bucket", "part"))
+            .applyInArrow(pass_filter, schema).drop("part"))
 
 
 def _same_bytes(matches: DataFrame, texts: DataFrame) -> DataFrame:

@@ -60,6 +60,18 @@ def test_exact_duplicates_with_an_empty_side(spark):
     assert exact_dedup.deduplicate(exact_dedup.Snapshot(none), none, none, docs).collect() == []
 
 
+def test_a_batch_much_larger_than_its_snapshot_is_screened_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "KEYS_PER_BUCKET", 50)
+    docs = documents(spark, [(n, f"text {n % 500}") for n in range(600)])
+    digests = exact_dedup.text_digests(docs)
+    known, new = digests.where("doc_id = 0"), digests.where("doc_id > 0")
+    snapshot = exact_dedup.Snapshot(known)
+    dealt, _ = exact_dedup._in_parts(exact_dedup._groups(new, snapshot.buckets), snapshot)
+    assert max(row["count"] for row in dealt.groupBy("bucket", "part").count().collect()) <= 100
+    got = {row.doc_id: (row.keep_id, row.group_size) for row in exact_dedup.deduplicate(snapshot, known, new, docs).collect()}
+    assert got == {n: (n % 500 + 500, 2) if n % 500 < 100 else (n, 1) for n in range(600)}
+
+
 def _brute_components(nodes, linked):
     parent = {n: n for n in nodes}
 
