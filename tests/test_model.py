@@ -1,5 +1,7 @@
 """ALS fits, splits, noise and the model lifecycle."""
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -148,3 +150,13 @@ def test_reload_trains_on_the_fresh_files(spark):
     snap = lifecycle.reload_and_retrain(df, AlsParams(rank=2, seed=5, num_iterations=5, reg=0.1, num_blocks=2))
     assert {r["id"] for r in snap.model.user_factors.collect()} == {700, 701, 702, 703, 704}
     assert snap.items.count() == 1 and snap.train_seconds > 0
+
+
+def test_finished_fits_leave_the_cluster(spark):
+    ratings = spark.createDataFrame([(u, m, float(1 + (u + m) % 5)) for u in range(12) for m in range(8)], "user_id long, movie_id long, rating double")
+    for _ in range(6):
+        als_train(ratings, AlsParams(rank=2, num_iterations=1, num_blocks=2))
+    deadline = time.monotonic() + 20  # Spark cleans up in the background
+    while len(spark.sparkContext._jsc.getPersistentRDDs()) > 9 and time.monotonic() < deadline:
+        time.sleep(0.5)
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) <= 9  # three fits' worth
