@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cinerank.functions.hashing import keyed_gauss
 from cinerank.operators import lifecycle, scoring, split
-from cinerank.operators.factors import AlsParams, als_fit, als_train, dense_numbers
+from cinerank.operators.factors import AlsParams, als_fit, als_train, block_count, dense_numbers
 
 PARAMS = AlsParams(rank=3, seed=5, num_iterations=8, reg=0.1, num_blocks=2)
 
@@ -152,6 +152,11 @@ def test_reload_trains_on_the_fresh_files(spark):
     assert snap.items.count() == 1 and snap.train_seconds > 0
 
 
+def test_blocks_follow_memory_not_traffic():
+    assert block_count(7_000_000) == block_count(70_000_000) == 10
+    assert block_count(900_000_000) == 30
+
+
 def test_finished_fits_leave_the_cluster(spark):
     ratings = spark.createDataFrame([(u, m, float(1 + (u + m) % 5)) for u in range(12) for m in range(8)], "user_id long, movie_id long, rating double")
     for _ in range(6):
