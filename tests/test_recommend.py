@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from cinerank.functions.hashing import keyed_gauss
+from cinerank.functions.hashing import keyed_gauss, keyed_gauss_array
 from cinerank.operators.candidates import distinct_candidates, unseen_candidates
 from cinerank.operators.factors import AlsParams, FactorModel, als_train
 from cinerank.operators.recommend import (blocks_to_search, by_length, rank_items, rankable_items, top_k_for_user,
@@ -144,3 +144,10 @@ def test_short_vectors_are_skipped_without_loss(spark, sigma, digits, exclude_se
     first = rank_items(users, model, blocks.where("ib = 0").drop("ib", "length"))
     searched = blocks_to_search(vectors, first, blocks, 3, 5, 0.0).count()
     assert searched < 60 * 11 / 2
+
+
+def test_draws_below_what_is_needed_may_be_spared():
+    a, b = np.arange(200), np.arange(200) * 7
+    draws, some = keyed_gauss_array(a, b), keyed_gauss_array(a, b, least=np.full(200, 1.5))
+    assert np.array_equal(some[draws >= 1.5], draws[draws >= 1.5])
+    assert np.isneginf(some).any() and np.array_equal(some[some > -np.inf], draws[some > -np.inf])
