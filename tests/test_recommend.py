@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from cinerank.functions.hashing import keyed_gauss, keyed_gauss_array
 from cinerank.operators.candidates import distinct_candidates, unseen_candidates
 from cinerank.operators.factors import AlsParams, FactorModel, als_train
-from cinerank.operators.recommend import (blocks_to_search, by_length, rank_items, rankable_items, top_k_for_user,
-                                           top_k_per_user)
+from cinerank.operators.recommend import (ITEM_BLOCK, MAX_USER_BLOCK, _block_count, blocks_to_search, by_length, rank_items,
+                                           rankable_items, top_k_for_user, top_k_per_user)
 
 RATINGS = [(1, 10, 4.0), (1, 10, 2.0), (1, 11, 5.0), (2, 10, 3.0), (2, 12, 0.0), (3, 12, 1.0),
            (3, 13, 4.5), (3, 14, 2.0)]
@@ -146,6 +146,11 @@ def test_short_vectors_are_skipped_without_loss(spark, sigma, digits, exclude_se
     assert searched < 60 * 11 / 2
 
 
+def test_large_tables_are_copied_to_few_blocks():
+    """Movies are copied once per block of users, and users once per block of movies that they search."""
+    assert _block_count(1_600_000, MAX_USER_BLOCK) <= 25 and _block_count(250_000, ITEM_BLOCK) == 1
+
+
 def test_draws_below_what_is_needed_may_be_spared():
     a, b = np.arange(200), np.arange(200) * 7
     draws, some = keyed_gauss_array(a, b), keyed_gauss_array(a, b, least=np.full(200, 1.5))
