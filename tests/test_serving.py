@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinerank.operators import lifecycle, serving
-from cinerank.operators.factors import AlsParams
+from cinerank.operators.factors import AlsParams, user_sums
 from cinerank.plans import jobs
 
 PARAMS = AlsParams(rank=2, seed=5, num_iterations=3, reg=0.1, num_blocks=2)
@@ -122,3 +122,14 @@ def test_posting_users_get_least_squares_predictions(spark):
     found = sorted((r.user_id, r["rank"], r.movie_id, r.prediction) for r in got)
     assert [f[:3] for f in found] == [w[:3] for w in sorted(want)]
     assert np.allclose([f[3] for f in found], [w[3] for w in sorted(want)], atol=2e-6)
+
+
+def test_sums_of_a_user_leave_few_places(spark):
+    """Products are several times as large as the ratings they come from, so they must not be shuffled once per rating."""
+    rows = spark.range(0, 4000, 1, 40).selectExpr("id % 100 as user_id", "id div 100 as movie_id", "cast(id % 5 as double) as rating")
+    vectors = spark.range(40).selectExpr("id", "array(1D, cast(id as double)) as features")
+    sums = user_sums(rows, vectors, 2)
+    found = {row["user_id"]: (row["products"], row["target"], row["n"]) for row in sums.collect()}
+    assert found[7] == ([40.0, 780.0, 20540.0], [80.0, 1560.0], 40) and len(found) == 100
+    plan = sums._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("ENSURE_REQUIREMENTS") < plan.index("REBALANCE_PARTITIONS_BY_COL")  # the latter comes first, further down
