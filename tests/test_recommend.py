@@ -2,13 +2,15 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from cinerank.functions.hashing import keyed_gauss, keyed_gauss_array
 from cinerank.operators.candidates import distinct_candidates, unseen_candidates
 from cinerank.operators.factors import AlsParams, FactorModel, als_train
-from cinerank.operators.recommend import (ITEM_BLOCK, MAX_USER_BLOCK, _block_count, blocks_to_search, by_length, rank_items,
+from cinerank.operators.recommend import (ITEM_BLOCK, MAX_USER_BLOCK, _block_count, _score_cells, blocks_to_search, by_length, rank_items,
                                            rankable_items, top_k_for_user, top_k_per_user)
 
 RATINGS = [(1, 10, 4.0), (1, 10, 2.0), (1, 11, 5.0), (2, 10, 3.0), (2, 12, 0.0), (3, 12, 1.0),
@@ -156,3 +158,20 @@ def test_draws_below_what_is_needed_may_be_spared():
     draws, some = keyed_gauss_array(a, b), keyed_gauss_array(a, b, least=np.full(200, 1.5))
     assert np.array_equal(some[draws >= 1.5], draws[draws >= 1.5])
     assert np.isneginf(some).any() and np.array_equal(some[some > -np.inf], draws[some > -np.inf])
+
+
+def test_each_cell_has_a_task_of_its_own_and_no_null_lists(spark):
+    """Cells that share a task make the others wait, and Spark writes runs of null lists in quadratic time."""
+    users = spark.range(24).selectExpr("id as user_id", "array(1.0D, 2.0D) as features", "cast(id % 6 as int) as ub", "cast(id div 12 as int) as ib",
+                                       "0.0D as to_beat", "0L as to_beat_id")
+    items = spark.range(8).selectExpr("id as movie_id", "cast(null as bigint) as sole_rater", "array(1.0D, 2.0D) as features",
+                                      "cast(id % 2 as int) as ib")
+    seen = users.selectExpr("user_id", "user_id % 8 as movie_id", "ub", "ib")
+
+    def look(users, items):
+        return pa.table({"user_id": [TaskContext.get().partitionId()], "movie_id": [users["features"].null_count],
+                         "raw": [float(len(users) * len(items))]})
+
+    cells = _score_cells(users, items, seen, 6, 2, look).collect()
+    assert len(cells) == len({cell.user_id for cell in cells}) == 12
+    assert {(cell.movie_id, cell.raw) for cell in cells} == {(0, 16.0)}
